@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history
-from . import core
+from . import core, reference_sql
 
 FEATURE_COLUMNS = (
     "txn_id", "card_id", "timestamp", "txn_date", "amount", "channel", "merchant_category",
@@ -89,3 +89,102 @@ def feature_table(spark: SparkSession, root: str) -> DataFrame:
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
     """The feature table written once and read back, for jobs that read it repeatedly."""
     return core.materialize(spark, feature_table(spark, root), "labelled_features", ("txn_date",))
+
+
+# Reference SQL (DuckDB) for the features above, used by the tests: plain
+# per-card windows, the direct statement of each feature.
+_HIST = "WITH " + reference_sql.ENRICHED + """,
+x AS (SELECT *, CAST(epoch("timestamp") AS BIGINT) AS s FROM e WHERE "timestamp" IS NOT NULL)"""
+
+
+def _frame(seconds: int) -> str:
+    return f"(PARTITION BY card_id ORDER BY s RANGE BETWEEN {seconds - 1} PRECEDING AND CURRENT ROW)"
+
+
+ROLLING_VELOCITY_SQL = _HIST + f"""
+SELECT txn_id, card_id, "timestamp",
+       count(*) OVER {_frame(600)} AS count_10m,
+       CAST(coalesce(sum(amount) OVER {_frame(600)}, 0) AS DECIMAL(18,2)) AS sum_10m,
+       count(*) OVER {_frame(3600)} AS count_1h,
+       CAST(coalesce(sum(amount) OVER {_frame(3600)}, 0) AS DECIMAL(18,2)) AS sum_1h,
+       count(*) OVER {_frame(86400)} AS count_24h,
+       CAST(coalesce(sum(amount) OVER {_frame(86400)}, 0) AS DECIMAL(18,2)) AS sum_24h,
+       s - lag(s) OVER (PARTITION BY card_id ORDER BY s, txn_id) AS seconds_since_prev
+FROM x
+UNION ALL
+SELECT txn_id, card_id, "timestamp", NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM e WHERE "timestamp" IS NULL"""
+
+MERCHANT_DIVERSITY_SQL = _HIST + f"""
+SELECT txn_id,
+       CAST(count(DISTINCT merchant_id) OVER {_frame(600)} AS INTEGER) AS n_merchants_10m,
+       CAST(count(DISTINCT merchant_category) OVER {_frame(600)} AS INTEGER) AS n_categories_10m,
+       min(amount) OVER {_frame(600)} AS min_amount_10m,
+       max(amount) OVER {_frame(600)} AS max_amount_10m
+FROM x
+UNION ALL
+SELECT txn_id, NULL, NULL, NULL, NULL FROM e WHERE "timestamp" IS NULL"""
+
+_PRIOR = "(PARTITION BY card_id ORDER BY s, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+AMOUNT_DEVIATION_SQL = _HIST + f""",
+h AS (
+  SELECT txn_id, amount, avg_monthly_spend,
+         count(amount) OVER {_PRIOR} AS n,
+         sum(amount) OVER {_PRIOR} AS sm,
+         sum(CAST(amount AS DECIMAL(38,4)) * amount) OVER {_PRIOR} AS sq
+  FROM x),
+m AS (
+  SELECT *, CAST(sm AS DOUBLE) / nullif(n, 0) AS prior_mean,
+         CASE WHEN n >= 2 THEN sqrt(greatest(CAST(n * sq - sm * sm AS DOUBLE), 0)
+                                    / (CAST(n AS DOUBLE) * (n - 1))) END AS prior_std
+  FROM h)
+SELECT txn_id, n AS prior_n, prior_mean, prior_std,
+       CAST(amount AS DOUBLE) / nullif(prior_mean, 0) AS amount_to_prior_mean,
+       CASE WHEN n >= 2 AND prior_std <> 0 THEN (CAST(amount AS DOUBLE) - prior_mean) / prior_std END
+         AS amount_zscore,
+       CAST(amount AS DOUBLE) / nullif(CAST(avg_monthly_spend AS DOUBLE), 0) AS amount_to_monthly_spend
+FROM m
+UNION ALL
+SELECT txn_id, NULL, NULL, NULL, NULL, NULL,
+       CAST(amount AS DOUBLE) / nullif(CAST(avg_monthly_spend AS DOUBLE), 0)
+FROM e WHERE "timestamp" IS NULL"""
+
+ATYPICAL_TIME_SQL = _HIST + f""",
+b AS (SELECT *, CAST(floor(hour(timezone('UTC', "timestamp")) / 6) AS INTEGER) AS blk FROM x),
+h AS (
+  SELECT txn_id, blk, count(*) OVER {_PRIOR} AS n,
+         CASE blk WHEN 0 THEN count(*) FILTER (WHERE blk = 0) OVER {_PRIOR}
+                  WHEN 1 THEN count(*) FILTER (WHERE blk = 1) OVER {_PRIOR}
+                  WHEN 2 THEN count(*) FILTER (WHERE blk = 2) OVER {_PRIOR}
+                  ELSE count(*) FILTER (WHERE blk = 3) OVER {_PRIOR} END AS same
+  FROM b)
+SELECT txn_id, blk AS time_block,
+       CASE WHEN n >= 5 THEN CAST(same AS DOUBLE) / n END AS prior_block_share,
+       CASE WHEN n >= 5 THEN CAST(same AS DOUBLE) / n < 0.10 END AS atypical_time
+FROM h
+UNION ALL
+SELECT txn_id, NULL, NULL, NULL FROM e WHERE "timestamp" IS NULL"""
+
+UNUSUAL_CATEGORY_SQL = "WITH " + reference_sql.ENRICHED + """,
+f AS (SELECT card_id, merchant_category,
+             arg_min(txn_id, ("timestamp", txn_id)) AS first_txn
+      FROM e WHERE "timestamp" IS NOT NULL AND merchant_category IS NOT NULL
+      GROUP BY card_id, merchant_category)
+SELECT e.txn_id,
+       CASE WHEN e.customer_id IS NOT NULL AND e.merchant_category IS NOT NULL
+                 AND e.typical_categories IS NOT NULL
+            THEN NOT coalesce(list_contains(list_transform(e.typical_categories, lambda c: lower(trim(c))),
+                                            e.merchant_category), false) END AS unusual_category,
+       CASE WHEN e.merchant_category IS NOT NULL AND e."timestamp" IS NOT NULL
+            THEN f.first_txn = e.txn_id END AS first_category_use
+FROM e LEFT JOIN f ON f.card_id = e.card_id AND f.merchant_category = e.merchant_category"""
+
+GEO_FEATURES_SQL = "WITH " + reference_sql.ENRICHED + """
+SELECT txn_id,
+       CASE WHEN upper(trim(country)) IS NOT NULL AND upper(trim(home_country)) IS NOT NULL
+            THEN upper(trim(country)) <> upper(trim(home_country)) END AS is_international_calc,
+       is_international AS is_international_given,
+       CASE WHEN session_count > 0 THEN ip_country <> country END AS ip_country_mismatch,
+       domestic_only
+FROM e"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics, clean, evaluate
 from ..sources.tables import Lake
-from . import core, features
+from . import core, features, reference_sql
 
 
 def fraud_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +70,108 @@ def behavior_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_risk_indicators(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.rank_risk_indicators(features.feature_rows(spark, root))
+
+
+# Reference SQL (DuckDB) for the reports above, used by the tests.
+_RATE = "CAST(n_fraud AS DOUBLE) / nullif(n_txns, 0)"
+
+FRAUD_RATE_BY_CATEGORY_SQL = "WITH " + reference_sql.LABELLED + f""",
+g AS (
+  SELECT merchant_category, count(*) AS n_txns, count(*) FILTER (WHERE is_fraud) AS n_fraud,
+         CAST(coalesce(sum(amount) FILTER (WHERE is_fraud), 0) AS DECIMAL(18,2)) AS fraud_amount
+  FROM labelled GROUP BY merchant_category)
+SELECT merchant_category, n_txns, n_fraud, {_RATE} AS fraud_rate,
+       ({_RATE}) / nullif(CAST(sum(n_fraud) OVER () AS DOUBLE) / sum(n_txns) OVER (), 0) AS lift,
+       fraud_amount
+FROM g"""
+
+FRAUD_RATE_BY_DIMS_SQL = "WITH " + reference_sql.LABELLED + f""",
+long AS (
+  SELECT 'merchant_category' AS dimension, merchant_category AS value, is_fraud, amount FROM labelled
+  UNION ALL SELECT 'channel', channel, is_fraud, amount FROM labelled
+  UNION ALL SELECT 'country', country, is_fraud, amount FROM labelled
+  UNION ALL SELECT 'all', NULL, is_fraud, amount FROM labelled),
+g AS (
+  SELECT dimension, value, count(*) AS n_txns, count(*) FILTER (WHERE is_fraud) AS n_fraud,
+         CAST(coalesce(sum(amount) FILTER (WHERE is_fraud), 0) AS DECIMAL(18,2)) AS fraud_amount
+  FROM long GROUP BY dimension, value)
+SELECT dimension, value, n_txns, n_fraud, {_RATE} AS fraud_rate,
+       ({_RATE}) / nullif(CAST(sum(n_fraud) OVER (PARTITION BY dimension) AS DOUBLE)
+                          / sum(n_txns) OVER (PARTITION BY dimension), 0) AS lift,
+       fraud_amount
+FROM g"""
+
+FRAUD_LOSS_BREAKDOWN_SQL = "WITH " + reference_sql.LABELLED + """,
+g AS (
+  SELECT fraud_type, count(*) AS n_fraud,
+         CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS loss_amount
+  FROM labelled WHERE is_fraud GROUP BY fraud_type
+  UNION ALL
+  SELECT 'all', count(*) FILTER (WHERE is_fraud),
+         CAST(coalesce(sum(amount) FILTER (WHERE is_fraud), 0) AS DECIMAL(18,2))
+  FROM labelled),
+v AS (SELECT sum(amount) AS volume FROM labelled)
+SELECT fraud_type, n_fraud, loss_amount,
+       CAST(loss_amount AS DOUBLE) / nullif(CAST((SELECT loss_amount FROM g WHERE fraud_type = 'all') AS DOUBLE), 0)
+         AS share_of_losses,
+       CAST(loss_amount AS DOUBLE) / nullif(CAST((SELECT volume FROM v) AS DOUBLE), 0) AS share_of_volume
+FROM g"""
+
+MERCHANT_SCORECARD_SQL = "WITH " + reference_sql.LABELLED + f""",
+known AS (
+  SELECT l.*, m.merchant_id IS NOT NULL AS is_known
+  FROM labelled l LEFT JOIN merchant_directory m ON trim(m.merchant_id) = l.merchant_id),
+overall AS (SELECT CAST(count(*) FILTER (WHERE is_fraud) AS DOUBLE) / nullif(count(*), 0) AS rate FROM labelled),
+g AS (
+  SELECT merchant_id, count(*) AS n_txns, count(DISTINCT card_id) AS n_cards,
+         count(*) FILTER (WHERE is_fraud) AS n_fraud,
+         CAST(coalesce(sum(amount) FILTER (WHERE is_fraud), 0) AS DECIMAL(18,2)) AS fraud_amount,
+         avg(CAST(amount AS DOUBLE)) AS avg_amount
+  FROM known WHERE is_known GROUP BY merchant_id)
+SELECT trim(m.merchant_id) AS merchant_id, m.name, m.category, m.risk_score AS old_score,
+       coalesce(g.n_txns, 0) AS n_txns, coalesce(g.n_cards, 0) AS n_cards,
+       coalesce(g.n_fraud, 0) AS n_fraud,
+       CAST(g.n_fraud AS DOUBLE) / nullif(g.n_txns, 0) AS fraud_rate,
+       (CAST(g.n_fraud AS DOUBLE) / nullif(g.n_txns, 0)) / nullif((SELECT rate FROM overall), 0) AS lift,
+       coalesce(g.fraud_amount, CAST(0 AS DECIMAL(18,2))) AS fraud_amount, g.avg_amount,
+       CAST(m.avg_transaction_amount AS DOUBLE) AS listed_avg_amount,
+       g.avg_amount / nullif(CAST(m.avg_transaction_amount AS DOUBLE), 0) AS ticket_ratio
+FROM merchant_directory m LEFT JOIN g ON g.merchant_id = trim(m.merchant_id)"""
+
+DEVICE_CHANNEL_RISK_SQL = "WITH " + reference_sql.ENRICHED + f""",
+long AS (
+  SELECT 'device_type' AS dimension, device_type AS value, is_fraud FROM e WHERE session_count > 0
+  UNION ALL SELECT 'os', os, is_fraud FROM e WHERE session_count > 0
+  UNION ALL SELECT 'browser', browser, is_fraud FROM e WHERE session_count > 0
+  UNION ALL SELECT 'channel', channel, is_fraud FROM e),
+overall AS (SELECT CAST(count(*) FILTER (WHERE is_fraud) AS DOUBLE) / nullif(count(*), 0) AS rate FROM e),
+g AS (SELECT dimension, value, count(*) AS n_txns, count(*) FILTER (WHERE is_fraud) AS n_fraud
+      FROM long GROUP BY dimension, value)
+SELECT dimension, value, n_txns, n_fraud, {_RATE} AS fraud_rate,
+       ({_RATE}) / nullif((SELECT rate FROM overall), 0) AS lift
+FROM g"""
+
+VPN_FRAUD_ASSOCIATION_SQL = "WITH " + reference_sql.ENRICHED + """,
+c AS (
+  SELECT count(*) FILTER (WHERE any_vpn AND is_fraud) AS a,
+         count(*) FILTER (WHERE any_vpn AND NOT is_fraud) AS b,
+         count(*) FILTER (WHERE NOT any_vpn AND is_fraud) AS c,
+         count(*) FILTER (WHERE NOT any_vpn AND NOT is_fraud) AS d
+  FROM e WHERE session_count > 0 AND any_vpn IS NOT NULL)
+SELECT a AS n_vpn_fraud, b AS n_vpn_legit, c AS n_novpn_fraud, d AS n_novpn_legit,
+       CAST(a AS DOUBLE) / nullif(a + b, 0) AS rate_vpn, CAST(c AS DOUBLE) / nullif(c + d, 0) AS rate_no_vpn,
+       (CAST(a AS DOUBLE) / nullif(a + b, 0)) / nullif(CAST(c AS DOUBLE) / nullif(c + d, 0), 0) AS relative_risk,
+       (CAST(a AS DOUBLE) * d - CAST(b AS DOUBLE) * c)
+         / nullif(sqrt(CAST(a + b AS DOUBLE) * (c + d) * (a + c) * (b + d)), 0) AS phi
+FROM c"""
+
+GEO_CORRIDORS_SQL = "WITH " + reference_sql.ENRICHED + f""",
+overall AS (SELECT CAST(count(*) FILTER (WHERE is_fraud) AS DOUBLE) / nullif(count(*), 0) AS rate FROM e),
+g AS (SELECT home_country, country, count(*) AS n_txns, count(*) FILTER (WHERE is_fraud) AS n_fraud
+      FROM e WHERE home_country IS NOT NULL AND country IS NOT NULL AND home_country <> country
+      GROUP BY home_country, country HAVING count(*) >= 30),
+ranked AS (SELECT *, {_RATE} AS fraud_rate, ({_RATE}) / nullif((SELECT rate FROM overall), 0) AS lift
+           FROM g)
+SELECT CAST(row_number() OVER (ORDER BY fraud_rate DESC, n_txns DESC, home_country, country) AS INTEGER)
+         AS rank, home_country, country, n_txns, n_fraud, fraud_rate, lift
+FROM ranked ORDER BY rank LIMIT 20"""
