@@ -38,6 +38,10 @@ def materialize(spark: SparkSession, df: DataFrame, name: str,
     from ..session import work_path
 
     path = work_path(spark, name)
+    if partition_by:
+        # Cluster rows by partition value so each folder gets few files; adaptive
+        # execution splits a large value over several tasks and merges small ones.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

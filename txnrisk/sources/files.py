@@ -47,10 +47,11 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace a whole table laid out one folder per value of ``by``.
 
-    Rows are clustered on the partition columns first so each task writes few
-    files per folder. Partitions absent from the input disappear.
+    Rows are clustered on the partition columns first (a rebalance, which
+    adaptive execution splits for a large value and merges for small ones) so
+    each folder gets few files. Partitions absent from the input disappear.
     """
-    (df.repartition(*by).write.mode("overwrite")
+    (df.hint("rebalance", *by).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path))
 
 
