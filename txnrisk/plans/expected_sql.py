@@ -1,6 +1,6 @@
-"""Common table expressions of the reference SQL (DuckDB dialect) used to check jobs.
+"""Common table expressions of the expected-result SQL (DuckDB dialect) used to check jobs.
 
-Each job module defines its own reference query from these pieces; tests run
+Each job module defines its own expected-result query from these pieces; tests run
 the query in DuckDB over the same Parquet tables and compare with the job.
 """
 

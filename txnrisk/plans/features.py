@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import history
-from . import core, reference_sql
+from . import core, expected_sql
 
 FEATURE_COLUMNS = (
     "txn_id", "card_id", "timestamp", "txn_date", "amount", "channel", "merchant_category",
@@ -91,9 +91,9 @@ def feature_rows(spark: SparkSession, root: str) -> DataFrame:
     return core.materialize(spark, feature_table(spark, root), "labelled_features", ("txn_date",))
 
 
-# Reference SQL (DuckDB) for the features above, used by the tests: plain
+# Expected-result SQL (DuckDB) for the features above, used by the tests: plain
 # per-card windows, the direct statement of each feature.
-_HIST = "WITH " + reference_sql.ENRICHED + """,
+_HIST = "WITH " + expected_sql.ENRICHED + """,
 x AS (SELECT *, CAST(epoch("timestamp") AS BIGINT) AS s FROM e WHERE "timestamp" IS NOT NULL)"""
 
 
@@ -166,7 +166,7 @@ FROM h
 UNION ALL
 SELECT txn_id, NULL, NULL, NULL FROM e WHERE "timestamp" IS NULL"""
 
-UNUSUAL_CATEGORY_SQL = "WITH " + reference_sql.ENRICHED + """,
+UNUSUAL_CATEGORY_SQL = "WITH " + expected_sql.ENRICHED + """,
 f AS (SELECT card_id, merchant_category,
              arg_min(txn_id, ("timestamp", txn_id)) AS first_txn
       FROM e WHERE "timestamp" IS NOT NULL AND merchant_category IS NOT NULL
@@ -180,7 +180,7 @@ SELECT e.txn_id,
             THEN f.first_txn = e.txn_id END AS first_category_use
 FROM e LEFT JOIN f ON f.card_id = e.card_id AND f.merchant_category = e.merchant_category"""
 
-GEO_FEATURES_SQL = "WITH " + reference_sql.ENRICHED + """
+GEO_FEATURES_SQL = "WITH " + expected_sql.ENRICHED + """
 SELECT txn_id,
        CASE WHEN upper(trim(country)) IS NOT NULL AND upper(trim(home_country)) IS NOT NULL
             THEN upper(trim(country)) <> upper(trim(home_country)) END AS is_international_calc,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.time import utc_date
 from ..operators import clean, quality
 from ..sources.tables import Lake
-from . import core, reference_sql
+from . import core, expected_sql
 
 
 def gate_amounts(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +42,7 @@ def late_report_relabel(spark: SparkSession, root: str, day: str = "2026-03-02")
                                        clean.standardize_reports(lake.fraud_reports), day)
 
 
-# Reference SQL (DuckDB) for the gates above, used by the tests.
+# Expected-result SQL (DuckDB) for the gates above, used by the tests.
 _DAY = "CAST(timezone('UTC', \"timestamp\") AS DATE)"
 
 GATE_AMOUNTS_SQL = f"""
@@ -57,14 +57,14 @@ SELECT 'duplicate_ids' AS "check", {_DAY} AS batch_date, count(*) AS n_rows,
        count(*) FILTER (WHERE c.n > 1) AS n_failed, count(*) FILTER (WHERE c.n > 1) = 0 AS passed
 FROM card_transactions x JOIN c USING (txn_id) GROUP BY {_DAY}"""
 
-GATE_RESOLUTIONS_SQL = "WITH " + reference_sql.STANDARD_REPORTS + """
+GATE_RESOLUTIONS_SQL = "WITH " + expected_sql.STANDARD_REPORTS + """
 SELECT 'resolutions' AS "check", CAST(timezone('UTC', filed_at) AS DATE) AS batch_date,
        count(*) AS n_rows,
        count(*) FILTER (WHERE resolution IS NULL OR resolution NOT IN ('confirmed_fraud', 'false_alarm')) AS n_failed,
        count(*) FILTER (WHERE resolution IS NULL OR resolution NOT IN ('confirmed_fraud', 'false_alarm')) = 0 AS passed
 FROM r GROUP BY 2"""
 
-GATE_FRAUD_RATE_SQL = "WITH " + reference_sql.LABELLED + """
+GATE_FRAUD_RATE_SQL = "WITH " + expected_sql.LABELLED + """
 SELECT 'fraud_rate' AS "check", txn_date AS batch_date, count(*) AS n_rows,
        count(*) FILTER (WHERE is_fraud) AS n_fraud,
        CAST(count(*) FILTER (WHERE is_fraud) AS DOUBLE) / count(*) AS fraud_rate,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics, clean, evaluate
 from ..sources.tables import Lake
-from . import core, features, reference_sql
+from . import core, features, expected_sql
 
 
 def fraud_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -72,10 +72,10 @@ def rank_risk_indicators(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.rank_risk_indicators(features.feature_rows(spark, root))
 
 
-# Reference SQL (DuckDB) for the reports above, used by the tests.
+# Expected-result SQL (DuckDB) for the reports above, used by the tests.
 _RATE = "CAST(n_fraud AS DOUBLE) / nullif(n_txns, 0)"
 
-FRAUD_RATE_BY_CATEGORY_SQL = "WITH " + reference_sql.LABELLED + f""",
+FRAUD_RATE_BY_CATEGORY_SQL = "WITH " + expected_sql.LABELLED + f""",
 g AS (
   SELECT merchant_category, count(*) AS n_txns, count(*) FILTER (WHERE is_fraud) AS n_fraud,
          CAST(coalesce(sum(amount) FILTER (WHERE is_fraud), 0) AS DECIMAL(18,2)) AS fraud_amount
@@ -85,7 +85,7 @@ SELECT merchant_category, n_txns, n_fraud, {_RATE} AS fraud_rate,
        fraud_amount
 FROM g"""
 
-FRAUD_RATE_BY_DIMS_SQL = "WITH " + reference_sql.LABELLED + f""",
+FRAUD_RATE_BY_DIMS_SQL = "WITH " + expected_sql.LABELLED + f""",
 long AS (
   SELECT 'merchant_category' AS dimension, merchant_category AS value, is_fraud, amount FROM labelled
   UNION ALL SELECT 'channel', channel, is_fraud, amount FROM labelled
@@ -101,7 +101,7 @@ SELECT dimension, value, n_txns, n_fraud, {_RATE} AS fraud_rate,
        fraud_amount
 FROM g"""
 
-FRAUD_LOSS_BREAKDOWN_SQL = "WITH " + reference_sql.LABELLED + """,
+FRAUD_LOSS_BREAKDOWN_SQL = "WITH " + expected_sql.LABELLED + """,
 g AS (
   SELECT fraud_type, count(*) AS n_fraud,
          CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS loss_amount
@@ -117,7 +117,7 @@ SELECT fraud_type, n_fraud, loss_amount,
        CAST(loss_amount AS DOUBLE) / nullif(CAST((SELECT volume FROM v) AS DOUBLE), 0) AS share_of_volume
 FROM g"""
 
-MERCHANT_SCORECARD_SQL = "WITH " + reference_sql.LABELLED + f""",
+MERCHANT_SCORECARD_SQL = "WITH " + expected_sql.LABELLED + f""",
 known AS (
   SELECT l.*, m.merchant_id IS NOT NULL AS is_known
   FROM labelled l LEFT JOIN merchant_directory m ON trim(m.merchant_id) = l.merchant_id),
@@ -138,7 +138,7 @@ SELECT trim(m.merchant_id) AS merchant_id, m.name, m.category, m.risk_score AS o
        g.avg_amount / nullif(CAST(m.avg_transaction_amount AS DOUBLE), 0) AS ticket_ratio
 FROM merchant_directory m LEFT JOIN g ON g.merchant_id = trim(m.merchant_id)"""
 
-DEVICE_CHANNEL_RISK_SQL = "WITH " + reference_sql.ENRICHED + f""",
+DEVICE_CHANNEL_RISK_SQL = "WITH " + expected_sql.ENRICHED + f""",
 long AS (
   SELECT 'device_type' AS dimension, device_type AS value, is_fraud FROM e WHERE session_count > 0
   UNION ALL SELECT 'os', os, is_fraud FROM e WHERE session_count > 0
@@ -151,7 +151,7 @@ SELECT dimension, value, n_txns, n_fraud, {_RATE} AS fraud_rate,
        ({_RATE}) / nullif((SELECT rate FROM overall), 0) AS lift
 FROM g"""
 
-VPN_FRAUD_ASSOCIATION_SQL = "WITH " + reference_sql.ENRICHED + """,
+VPN_FRAUD_ASSOCIATION_SQL = "WITH " + expected_sql.ENRICHED + """,
 c AS (
   SELECT count(*) FILTER (WHERE any_vpn AND is_fraud) AS a,
          count(*) FILTER (WHERE any_vpn AND NOT is_fraud) AS b,
@@ -165,7 +165,7 @@ SELECT a AS n_vpn_fraud, b AS n_vpn_legit, c AS n_novpn_fraud, d AS n_novpn_legi
          / nullif(sqrt(CAST(a + b AS DOUBLE) * (c + d) * (a + c) * (b + d)), 0) AS phi
 FROM c"""
 
-GEO_CORRIDORS_SQL = "WITH " + reference_sql.ENRICHED + f""",
+GEO_CORRIDORS_SQL = "WITH " + expected_sql.ENRICHED + f""",
 overall AS (SELECT CAST(count(*) FILTER (WHERE is_fraud) AS DOUBLE) / nullif(count(*), 0) AS rate FROM e),
 g AS (SELECT home_country, country, count(*) AS n_txns, count(*) FILTER (WHERE is_fraud) AS n_fraud
       FROM e WHERE home_country IS NOT NULL AND country IS NOT NULL AND home_country <> country
