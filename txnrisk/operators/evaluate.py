@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import MONEY, money_sum, ratio
 from ..functions.rules import RULE_WEIGHTS
+from .stats import exact_median
 
 
 def legacy_alert_precision(enriched: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -127,14 +128,14 @@ def detection_gap(rows: DataFrame) -> DataFrame:
         F.count_if(by_rules).alias("n_caught_rules"),
         F.count_if(by_legacy).alias("n_caught_legacy"),
         F.count_if(only).alias("n_report_only"),
-        F.median(F.when(only, lag)).alias("median_lag_hours"),
         F.count_if(F.col("confirmed_at") < F.col("timestamp")).alias("n_negative_lag"))
+    median = exact_median(fraud.filter(only).select(lag.alias("lag")), "lag").scalar()
     n = F.col("n_fraud")
     return t.select("n_fraud", "n_caught_rules", "n_caught_legacy", "n_report_only",
                     ratio(F.col("n_caught_rules"), n).alias("share_caught_rules"),
                     ratio(F.col("n_caught_legacy"), n).alias("share_caught_legacy"),
                     ratio(F.col("n_report_only"), n).alias("share_report_only"),
-                    "median_lag_hours", "n_negative_lag")
+                    median.alias("median_lag_hours"), "n_negative_lag")
 
 
 def business_impact(rows: DataFrame, fp_cost: float = 3.50) -> DataFrame:

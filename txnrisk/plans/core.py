@@ -29,15 +29,17 @@ def labelled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str,
-                partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared folder and read it back.
+                partition_by: tuple[str, ...] = (), path: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table and read it back.
 
-    Cuts the lineage of an expensive intermediate that several branches of a
-    job read, so it is computed once; re-reads prune columns and filters.
+    Without ``path`` the table goes to a fresh folder under the shared
+    checkpoint folder: this cuts the lineage of an expensive intermediate that
+    several branches of a job read, so it is computed once; re-reads prune
+    columns and filters. With ``path`` the table there is replaced.
     """
     from ..session import work_path
 
-    path = work_path(spark, name)
+    path = path or work_path(spark, name)
     if partition_by:
         # Cluster rows by partition value so each folder gets few files; adaptive
         # execution splits a large value over several tasks and merges small ones.
@@ -49,6 +51,6 @@ def materialize(spark: SparkSession, df: DataFrame, name: str,
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def enriched_table(spark: SparkSession, root: str) -> DataFrame:
+def enriched_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The fact table written once (partitioned by txn_date) and read back."""
-    return materialize(spark, enriched(spark, root), "enriched_transactions", ("txn_date",))
+    return materialize(spark, enriched(spark, root), "enriched_transactions", ("txn_date",), path)

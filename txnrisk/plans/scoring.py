@@ -62,9 +62,12 @@ def score_table(spark: SparkSession, root: str) -> DataFrame:
     return scoring.score_transactions(scoring.rule_flags(rule_inputs(e)))
 
 
-def score_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Score every transaction and write the batch score table; returns the table read back."""
-    return core.materialize(spark, score_table(spark, root), "batch_scores")
+def score_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Score every transaction and write the batch score table; returns the table read back.
+
+    With ``out`` the table there is replaced; a rerun never appends.
+    """
+    return core.materialize(spark, score_table(spark, root), "batch_scores", path=out)
 
 
 def legacy_alert_precision(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +90,8 @@ def stratified_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detection_gap(spark: SparkSession, root: str) -> DataFrame:
-    return evaluate.detection_gap(scored_rows(spark, root))
+    rows = core.materialize(spark, scored_rows(spark, root), "scored_rows")
+    return evaluate.detection_gap(rows)
 
 
 def business_impact(spark: SparkSession, root: str) -> DataFrame:
