@@ -113,3 +113,38 @@ e AS (
   LEFT JOIN sess ON sess.txn_id = l.txn_id
   LEFT JOIN merchant_directory m ON trim(m.merchant_id) = l.merchant_id
   LEFT JOIN p ON p.card_key = l.card_id)"""
+
+# Rule inputs, the three rules, the score and the legacy engine's flags.
+SCORED = ENRICHED + """,
+vel AS (
+  SELECT txn_id, count(*) OVER (PARTITION BY card_id ORDER BY s
+                                RANGE BETWEEN 599 PRECEDING AND CURRENT ROW) AS count_10m
+  FROM (SELECT *, CAST(epoch("timestamp") AS BIGINT) AS s FROM e WHERE "timestamp" IS NOT NULL)),
+geo AS (
+  SELECT e.*, vel.count_10m,
+         CASE WHEN upper(trim(country)) IS NOT NULL AND upper(trim(home_country)) IS NOT NULL
+              THEN upper(trim(country)) <> upper(trim(home_country)) END AS is_international_calc,
+         CASE WHEN session_count > 0 THEN ip_country <> country END AS ip_country_mismatch
+  FROM e LEFT JOIN vel ON vel.txn_id = e.txn_id),
+flags AS (
+  SELECT *, coalesce(amount > TRY_CAST(avg_monthly_spend AS DECIMAL(18,2)) * 3, false) AS high_amount,
+         coalesce(count_10m > 5, false) AS velocity,
+         coalesce(is_international_calc AND domestic_only, false) AS domestic_only_international
+  FROM geo),
+legacy AS (
+  SELECT trim(txn_id) AS txn_id, list_sort(list_distinct(list(lower(trim(rule_family)))))
+           AS legacy_rule_families
+  FROM legacy_alerts GROUP BY trim(txn_id)),
+scored AS (
+  SELECT f.*, l.legacy_rule_families, l.txn_id IS NOT NULL AS legacy_flagged,
+         list_filter([CASE WHEN domestic_only_international THEN 'domestic_only_international' END,
+                      CASE WHEN high_amount THEN 'high_amount' END,
+                      CASE WHEN velocity THEN 'velocity' END], lambda r: r IS NOT NULL)
+           AS triggered_rules,
+         CAST(least(100, 30 * CAST(domestic_only_international AS INTEGER)
+                         + 40 * CAST(high_amount AS INTEGER) + 40 * CAST(velocity AS INTEGER))
+              AS INTEGER) AS risk_score
+  FROM flags f LEFT JOIN legacy l ON l.txn_id = f.txn_id)"""
+
+ACTION = ("CASE WHEN risk_score >= 70 THEN 'block' WHEN risk_score >= 1 THEN 'review' "
+          "ELSE 'approve' END")
