@@ -15,6 +15,11 @@ def _dom(expr: str, values: tuple[str, ...]) -> str:
     return f"CASE WHEN {expr} IN ({_in(values)}) THEN {expr} END"
 
 
+def domain_sql(expr: str, domain: str) -> str:
+    """``expr`` when it is in the named value domain, else NULL."""
+    return _dom(expr, getattr(domains, domain))
+
+
 # Rows of one txn_id that tie on time and amount: values before nulls, then ascending.
 TXN_TIES = ", ".join(f"{c} ASC NULLS LAST" for c in (
     "card_id", "merchant_id", "currency", "merchant_category", "country", "channel",

@@ -197,3 +197,41 @@ def fit_fraud_model(spark: SparkSession, root: str) -> DataFrame:
     rows = core.materialize(spark, build_feature_table(core.enriched_table(spark, root),
                                                        keep=("confirmed_at",)), "model_features")
     return model.fit_fraud_model(rows)
+
+DEVICE_TRUST_SQL = "WITH " + expected_sql.ENRICHED + """,
+dev AS (SELECT * FROM e WHERE session_count > 0 AND "timestamp" IS NOT NULL),
+pdf AS (
+  SELECT d.txn_id, d.any_vpn, d.all_known,
+         EXISTS (SELECT 1 FROM dev o WHERE o.txn_id <> d.txn_id AND o.is_fraud
+                   AND o.confirmed_at < d."timestamp"
+                   AND o.card_id IS NOT DISTINCT FROM d.card_id
+                   AND o.device_type IS NOT DISTINCT FROM d.device_type
+                   AND o.os IS NOT DISTINCT FROM d.os
+                   AND o.browser IS NOT DISTINCT FROM d.browser) AS prior_device_fraud
+  FROM dev d)
+SELECT txn_id, any_vpn, all_known, prior_device_fraud,
+       CAST(greatest(0, 100 - (CASE WHEN all_known IS NULL THEN 20 WHEN NOT all_known THEN 40 ELSE 0 END)
+                         - (CASE WHEN any_vpn IS NULL THEN 15 WHEN any_vpn THEN 30 ELSE 0 END)
+                         - (CASE WHEN prior_device_fraud THEN 30 ELSE 0 END)) AS INTEGER) AS trust_score
+FROM pdf"""
+
+VELOCITY_ATTACKS_SQL = _HIST + f""",
+v AS (
+  SELECT *, count(*) OVER {_frame(600)} AS count_10m,
+         s - lag(s) OVER (PARTITION BY card_id ORDER BY s, txn_id) AS gap
+  FROM x),
+b AS (
+  SELECT *, sum(CASE WHEN gap IS NULL OR gap >= 600 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY card_id ORDER BY s, txn_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+              AS burst
+  FROM v),
+g AS (
+  SELECT card_id, min(s) AS s0, max(s) AS s1, count(*) AS n_txns,
+         CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS total_amount,
+         CAST(count(DISTINCT merchant_id) AS INTEGER) AS n_merchants,
+         CAST(count(DISTINCT merchant_category) AS INTEGER) AS n_categories,
+         max(count_10m) AS max_count_10m, count(*) FILTER (WHERE is_fraud) AS n_fraud
+  FROM b GROUP BY card_id, burst)
+SELECT card_id, to_timestamp(s0) AS burst_start, to_timestamp(s1) AS burst_end, s1 - s0 AS duration_s,
+       n_txns, total_amount, n_merchants, n_categories, max_count_10m, n_fraud
+FROM g WHERE max_count_10m > 5"""

@@ -70,3 +70,28 @@ SELECT 'fraud_rate' AS "check", txn_date AS batch_date, count(*) AS n_rows,
        CAST(count(*) FILTER (WHERE is_fraud) AS DOUBLE) / count(*) AS fraud_rate,
        CAST(count(*) FILTER (WHERE is_fraud) AS DOUBLE) / count(*) BETWEEN 0.005 AND 0.05 AS passed
 FROM labelled GROUP BY txn_date"""
+
+QUALITY_REPORT_SQL = f"""
+WITH g AS (
+  SELECT "check", passed FROM ({GATE_AMOUNTS_SQL})
+  UNION ALL SELECT "check", passed FROM ({GATE_RESOLUTIONS_SQL})
+  UNION ALL SELECT "check", passed FROM ({GATE_FRAUD_RATE_SQL})
+  UNION ALL SELECT "check", passed FROM ({GATE_DUPLICATE_IDS_SQL})),
+c AS (SELECT "check", count(*) AS n_batches, count(*) FILTER (WHERE NOT passed) AS n_failed_batches
+      FROM g GROUP BY "check")
+SELECT "check", n_batches, n_failed_batches, n_failed_batches = 0 AS passed FROM c
+UNION ALL
+SELECT 'all', sum(n_batches), sum(n_failed_batches), sum(n_failed_batches) = 0 FROM c"""
+
+LATE_REPORT_RELABEL_SQL = "WITH " + expected_sql.CLEAN_TRANSACTIONS + "," + expected_sql.STANDARD_REPORTS + """,
+b AS (SELECT txn_id, bool_or(coalesce(resolution = 'confirmed_fraud', false)) AS f FROM r
+      WHERE filed_at < TIMESTAMPTZ '2026-03-02 00:00:00+00' GROUP BY txn_id),
+a AS (SELECT txn_id, bool_or(coalesce(resolution = 'confirmed_fraud', false)) AS f FROM r
+      WHERE filed_at < TIMESTAMPTZ '2026-03-03 00:00:00+00' GROUP BY txn_id),
+ch AS (SELECT t.txn_id, t.txn_date FROM t LEFT JOIN b ON b.txn_id = t.txn_id LEFT JOIN a ON a.txn_id = t.txn_id
+       WHERE coalesce(b.f, false) <> coalesce(a.f, false)),
+nr AS (SELECT t.txn_date, count(DISTINCT r.report_id) AS n FROM r JOIN t ON t.txn_id = r.txn_id
+       WHERE CAST(timezone('UTC', r.filed_at) AS DATE) = DATE '2026-03-02' GROUP BY t.txn_date),
+rel AS (SELECT txn_date, count(*) AS n_relabelled FROM ch GROUP BY txn_date)
+SELECT rel.txn_date, rel.n_relabelled, coalesce(nr.n, 0) AS n_new_reports
+FROM rel LEFT JOIN nr ON nr.txn_date IS NOT DISTINCT FROM rel.txn_date"""

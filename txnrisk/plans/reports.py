@@ -175,3 +175,45 @@ ranked AS (SELECT *, {_RATE} AS fraud_rate, ({_RATE}) / nullif((SELECT rate FROM
 SELECT CAST(row_number() OVER (ORDER BY fraud_rate DESC, n_txns DESC, home_country, country) AS INTEGER)
          AS rank, home_country, country, n_txns, n_fraud, fraud_rate, lift
 FROM ranked ORDER BY rank LIMIT 20"""
+
+CUSTOMER_BASELINES_SQL = "WITH " + expected_sql.ENRICHED + """,
+h AS (
+  SELECT * FROM e
+  WHERE "timestamp" IS NOT NULL AND "timestamp" < TIMESTAMPTZ '2026-07-04 00:00:00+00'
+    AND NOT coalesce(is_fraud AND confirmed_at < TIMESTAMPTZ '2026-07-04 00:00:00+00', false)),
+s AS (
+  SELECT card_id, count(*) AS n_txns, avg(CAST(amount AS DOUBLE)) AS avg_amount,
+         stddev_samp(CAST(amount AS DOUBLE)) AS std_amount,
+         CAST(count(*) FILTER (WHERE is_international) AS DOUBLE)
+           / nullif(count(is_international), 0) AS international_share
+  FROM h GROUP BY card_id),
+c AS (SELECT card_id, merchant_category, count(*) AS n FROM h
+      WHERE merchant_category IS NOT NULL GROUP BY card_id, merchant_category),
+top AS (SELECT card_id, list(merchant_category ORDER BY n DESC, merchant_category)[1:3] AS top_categories
+        FROM c GROUP BY card_id),
+hr AS (SELECT card_id, CAST(hour(timezone('UTC', "timestamp")) AS INTEGER) AS hour, count(*) AS n
+       FROM h GROUP BY card_id, hour),
+hours AS (SELECT card_id, map_from_entries(list((hour, n))) AS hour_counts,
+                 arg_min(hour, (-n, hour)) AS peak_hour
+          FROM hr GROUP BY card_id)
+SELECT s.card_id, n_txns, avg_amount, std_amount, coalesce(top.top_categories, []) AS top_categories,
+       hour_counts, peak_hour, international_share
+FROM s LEFT JOIN top ON top.card_id = s.card_id LEFT JOIN hours ON hours.card_id = s.card_id"""
+
+MERCHANT_WATCHLIST_SQL = f"""
+WITH sc AS ({MERCHANT_SCORECARD_SQL})
+SELECT CAST(row_number() OVER (ORDER BY fraud_rate DESC, n_fraud DESC, merchant_id) AS INTEGER) AS rank,
+       merchant_id, name, category, n_txns, n_fraud, fraud_rate, old_score
+FROM sc WHERE n_txns >= 20 AND n_fraud >= 1
+ORDER BY rank LIMIT 20"""
+
+RESCORE_MERCHANTS_SQL = f"""
+WITH sc AS ({MERCHANT_SCORECARD_SQL}),
+g AS (SELECT CAST(sum(n_fraud) AS DOUBLE) / nullif(sum(n_txns), 0) AS g FROM sc),
+s AS (SELECT sc.*, g.g, (n_fraud + 50 * g.g) / (n_txns + 50) AS s FROM sc, g)
+SELECT merchant_id, old_score, n_txns, n_fraud, fraud_rate,
+       CAST(CASE WHEN g IS NULL OR g = 0 THEN 1
+                 ELSE least(10, greatest(1, round(5 * s / g))) END AS INTEGER) AS new_score,
+       CAST(CASE WHEN g IS NULL OR g = 0 THEN 1
+                 ELSE least(10, greatest(1, round(5 * s / g))) END AS INTEGER) - old_score AS score_change
+FROM s"""
