@@ -69,7 +69,11 @@ def build_feature_table(enriched: DataFrame, keep: tuple[str, ...] = ()) -> Data
         hist.join(enriched.select("txn_id", "amount", "avg_monthly_spend"), "txn_id"))
     atyp = history.atypical_time(hist)
     unusual = history.unusual_category(enriched)
-    trust = history.device_trust(enriched).drop("any_vpn", "all_known", "trust_score")
+    # Device columns come from device_trust, which has rows only for transactions
+    # with a session and a timestamp.
+    trust = history.device_trust(enriched).select(
+        "txn_id", F.col("any_vpn").alias("trust_any_vpn"), F.col("all_known").alias("trust_all_known"),
+        "prior_device_fraud")
     geo = history.geo_features(enriched).drop("is_international_given", "domestic_only")
     out = (enriched.join(hist, "txn_id", "left")
            .join(dev.select("txn_id", "amount_zscore", "amount_to_prior_mean"), "txn_id", "left")
@@ -78,6 +82,8 @@ def build_feature_table(enriched: DataFrame, keep: tuple[str, ...] = ()) -> Data
            .join(trust, "txn_id", "left")
            .join(geo, "txn_id", "left"))
     spend = F.try_divide(F.col("amount").cast("double"), F.col("avg_monthly_spend").cast("double"))
+    out = (out.drop("any_vpn", "all_known")
+           .withColumnsRenamed({"trust_any_vpn": "any_vpn", "trust_all_known": "all_known"}))
     return out.withColumn("amount_to_monthly_spend", spend).select(*FEATURE_COLUMNS, *keep)
 
 
@@ -235,3 +241,19 @@ g AS (
 SELECT card_id, to_timestamp(s0) AS burst_start, to_timestamp(s1) AS burst_end, s1 - s0 AS duration_s,
        n_txns, total_amount, n_merchants, n_categories, max_count_10m, n_fraud
 FROM g WHERE max_count_10m > 5"""
+
+FEATURE_TABLE_SQL = "WITH " + expected_sql.ENRICHED + f""",
+rv AS ({ROLLING_VELOCITY_SQL}), md AS ({MERCHANT_DIVERSITY_SQL}), ad AS ({AMOUNT_DEVIATION_SQL}),
+uc AS ({UNUSUAL_CATEGORY_SQL}), tb AS ({ATYPICAL_TIME_SQL}), dt AS ({DEVICE_TRUST_SQL}),
+gf AS ({GEO_FEATURES_SQL})
+SELECT e.txn_id, e.card_id, e."timestamp", e.txn_date, e.amount, e.channel, e.merchant_category,
+       e.is_fraud, rv.count_10m, rv.sum_10m, rv.count_1h, rv.sum_1h, rv.count_24h, rv.sum_24h,
+       rv.seconds_since_prev, md.n_merchants_10m, md.n_categories_10m, ad.prior_n, ad.amount_zscore,
+       ad.amount_to_prior_mean, ad.amount_to_monthly_spend, uc.unusual_category,
+       uc.first_category_use, tb.atypical_time, dt.any_vpn, dt.all_known, dt.prior_device_fraud,
+       gf.is_international_calc, gf.ip_country_mismatch, gf.domestic_only
+FROM e
+LEFT JOIN rv ON rv.txn_id = e.txn_id LEFT JOIN md ON md.txn_id = e.txn_id
+LEFT JOIN ad ON ad.txn_id = e.txn_id LEFT JOIN uc ON uc.txn_id = e.txn_id
+LEFT JOIN tb ON tb.txn_id = e.txn_id LEFT JOIN dt ON dt.txn_id = e.txn_id
+LEFT JOIN gf ON gf.txn_id = e.txn_id"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import analytics, clean, evaluate
 from ..sources.tables import Lake
-from . import core, features, expected_sql
+from . import cleaning, core, expected_sql, features
 
 
 def fraud_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -217,3 +217,56 @@ SELECT merchant_id, old_score, n_txns, n_fraud, fraud_rate,
        CAST(CASE WHEN g IS NULL OR g = 0 THEN 1
                  ELSE least(10, greatest(1, round(5 * s / g))) END AS INTEGER) - old_score AS score_change
 FROM s"""
+
+_ANOMALY = ("amount_zscore", "amount_to_prior_mean", "amount_to_monthly_spend", "count_10m",
+            "count_1h", "count_24h", "seconds_since_prev", "n_merchants_10m", "unusual_category",
+            "first_category_use", "atypical_time")
+_IV_EXTRA = ("any_vpn", "all_known", "prior_device_fraud", "ip_country_mismatch",
+             "is_international_calc", "sum_10m", "amount")
+_FLAGS = ("unusual_category", "first_category_use", "atypical_time", "any_vpn", "all_known",
+          "prior_device_fraud", "ip_country_mismatch", "is_international_calc")
+
+
+def _unpivot(names: tuple[str, ...]) -> str:
+    return "\n  UNION ALL ".join(
+        f"SELECT '{n}' AS feature, CAST(CAST({n} AS {'INTEGER' if n in _FLAGS else 'DOUBLE'}) AS DOUBLE) "
+        f"AS x, {'TRUE' if n in _FLAGS else 'FALSE'} AS is_bool, is_fraud, fraud_type FROM ft"
+        for n in names)
+
+
+BEHAVIOR_ANOMALIES_SQL = f"""
+WITH ft AS (SELECT f.*, l.fraud_type FROM ({features.FEATURE_TABLE_SQL}) f
+            JOIN ({cleaning.LABEL_FRAUD_SQL}) l ON l.txn_id = f.txn_id),
+long AS ({_unpivot(_ANOMALY)}),
+seg AS (SELECT 'all' AS segment, * FROM long WHERE x IS NOT NULL
+        UNION ALL SELECT 'account_takeover', * FROM long
+        WHERE x IS NOT NULL AND (NOT is_fraud OR fraud_type = 'account_takeover')),
+g AS (SELECT segment, feature, count(*) FILTER (WHERE is_fraud) AS n_fraud,
+             count(*) FILTER (WHERE NOT is_fraud) AS n_normal,
+             avg(x) FILTER (WHERE is_fraud) AS mean_fraud, avg(x) FILTER (WHERE NOT is_fraud) AS mean_normal,
+             var_samp(x) FILTER (WHERE is_fraud) AS vf, var_samp(x) FILTER (WHERE NOT is_fraud) AS vn
+      FROM seg GROUP BY segment, feature),
+s AS (SELECT *, CASE WHEN sqrt((vf + vn) / 2) <> 0 THEN (mean_fraud - mean_normal) / sqrt((vf + vn) / 2) END
+                  AS smd FROM g)
+SELECT segment, feature, n_fraud, n_normal, mean_fraud, mean_normal, smd,
+       CAST(row_number() OVER (PARTITION BY segment ORDER BY abs(smd) DESC NULLS LAST, feature) AS INTEGER)
+         AS rank
+FROM s"""
+
+RANK_RISK_INDICATORS_SQL = f"""
+WITH ft AS (SELECT f.*, NULL AS fraud_type FROM ({features.FEATURE_TABLE_SQL}) f),
+long AS ({_unpivot(_ANOMALY + _IV_EXTRA)}),
+rng AS (SELECT feature, min(x) AS lo, max(x) AS hi FROM long GROUP BY feature),
+b AS (SELECT l.feature, l.is_fraud,
+             CASE WHEN l.x IS NULL THEN -1 WHEN l.is_bool THEN CAST(l.x AS BIGINT)
+                  WHEN r.hi = r.lo THEN 0
+                  ELSE CAST(least(9, floor(10 * (l.x - r.lo) / (r.hi - r.lo))) AS BIGINT) END AS bin
+      FROM long l JOIN rng r ON r.feature = l.feature),
+c AS (SELECT feature, bin, count(*) FILTER (WHERE is_fraud) + 0.5 AS nf,
+             count(*) FILTER (WHERE NOT is_fraud) + 0.5 AS nn FROM b GROUP BY feature, bin),
+p AS (SELECT feature, nf / sum(nf) OVER (PARTITION BY feature) AS p,
+             nn / sum(nn) OVER (PARTITION BY feature) AS q FROM c),
+iv AS (SELECT feature, CAST(count(*) AS INTEGER) AS n_bins, sum((p - q) * ln(p / q)) AS iv
+       FROM p GROUP BY feature)
+SELECT feature, n_bins, iv, CAST(row_number() OVER (ORDER BY iv DESC NULLS LAST, feature) AS INTEGER) AS rank
+FROM iv"""
