@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import domains
@@ -21,11 +21,24 @@ REPORT_COLUMNS = ("report_id", "txn_id", "filed_at", "reported_by", "fraud_type"
                   "amount_disputed", "resolution")
 
 
-def _first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep one row per key, the first in ``order``; the remaining columns break ties."""
-    tie = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
-    w = Window.partitionBy(*keys).orderBy(*order, *tie)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def _sort_key(c: Column, descending: bool) -> Column:
+    """A struct that orders ``c`` with nulls last, ascending or descending."""
+    return F.struct(c.isNull().alias("n"), (-c if descending else c).alias("v"))
+
+
+def _first_per_key(df: DataFrame, keys: Sequence[str],
+                   order: Sequence[tuple[Column, bool]]) -> DataFrame:
+    """Keep one row per key: the first by ``order`` (column, descending), nulls last.
+
+    The remaining columns, ascending with nulls last, break ties. This is an
+    aggregation (minimum of a struct of sort keys and row), so copies of a hot
+    key collapse in the map-side partial aggregate before any shuffle.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    sort_keys = [_sort_key(c, desc) for c, desc in order] + [_sort_key(F.col(c), False) for c in rest]
+    best = F.min(F.struct(F.struct(*[k.alias(f"k{i}") for i, k in enumerate(sort_keys)]).alias("k"),
+                          F.struct(*rest).alias("row")))
+    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.row.*").select(*df.columns)
 
 
 def transaction_text_rules() -> dict[str, Column]:
@@ -64,21 +77,20 @@ def dedup_transactions(raw: DataFrame) -> DataFrame:
     """
     return _first_per_key(
         raw.select(*TXN_COLUMNS), ["txn_id"],
-        [F.col("timestamp").desc_nulls_last(), F.col("amount").desc_nulls_last()])
+        [(F.unix_micros("timestamp"), True), (F.col("amount"), True)])
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """The transaction set of every downstream job: de-duplicated, then standardised.
 
-    Rows are shuffled once, on the trimmed txn_id; de-duplication runs on the
-    raw id inside that partitioning, and the result stays hash-partitioned on
-    ``txn_id`` so the joins that follow on that key move no fact rows.
+    De-duplication is keyed on the raw id (carried with its trimmed form, the
+    key of every later join) and aggregates partially before its shuffle, so
+    even a txn_id re-sent a great many times moves one row per map task.
     """
     rules = transaction_text_rules()
-    keyed = raw.select(*TXN_COLUMNS).withColumn("_tid", F.trim("txn_id")).repartition("_tid")
+    keyed = raw.select(*TXN_COLUMNS).withColumn("_tid", F.trim("txn_id"))
     deduped = _first_per_key(
-        keyed, ["_tid", "txn_id"],
-        [F.col("timestamp").desc_nulls_last(), F.col("amount").desc_nulls_last()])
+        keyed, ["_tid", "txn_id"], [(F.unix_micros("timestamp"), True), (F.col("amount"), True)])
     return deduped.select(
         F.col("_tid").alias("txn_id"), *[rules[c].alias(c) for c in TXN_COLUMNS[1:]])
 
@@ -106,16 +118,15 @@ def dedup_reports(reports: DataFrame) -> DataFrame:
     """One row per report_id from standardised reports."""
     return _first_per_key(
         reports.select(*REPORT_COLUMNS), ["report_id"],
-        [resolution_rank(F.col("resolution")), F.col("filed_at").asc_nulls_last(),
-         F.col("amount_disputed").asc_nulls_last()])
+        [(resolution_rank(F.col("resolution")), False), (F.col("filed_at"), False),
+         (F.col("amount_disputed"), False)])
 
 
 def dedup_customers(raw: DataFrame) -> DataFrame:
     """One profile per customer_id: largest account age, then largest spend."""
     return _first_per_key(
         raw.select(*PROFILE_COLUMNS), ["customer_id"],
-        [F.col("account_age_months").desc_nulls_last(),
-         F.col("avg_monthly_spend").desc_nulls_last()])
+        [(F.col("account_age_months"), True), (F.col("avg_monthly_spend"), True)])
 
 
 def profiles_by_card(raw: DataFrame) -> DataFrame:
@@ -128,8 +139,8 @@ def profiles_by_card(raw: DataFrame) -> DataFrame:
     df = raw.select(*PROFILE_COLUMNS).withColumn("card_key", F.trim("card_id"))
     return _first_per_key(
         df, ["card_key"],
-        [F.col("customer_id").asc_nulls_last(), F.col("account_age_months").desc_nulls_last(),
-         F.col("avg_monthly_spend").desc_nulls_last()])
+        [(F.col("customer_id"), False), (F.col("account_age_months"), True),
+         (F.col("avg_monthly_spend"), True)])
 
 
 def handle_nulls(profiles: DataFrame, required: Sequence[str] = ("customer_id", "card_id"),
@@ -160,14 +171,19 @@ def validate_transactions(std: DataFrame, max_amount: float = 10000) -> DataFram
     """Tag each standardised transaction with the checks it fails.
 
     A check on an unknown value fails only through its ``missing_`` check.
-    ``duplicate_txn_id`` marks every row whose txn_id occurs more than once.
+    ``duplicate_txn_id`` marks every row whose txn_id occurs more than once:
+    ids are counted with partial aggregation and the repeated ones joined
+    back, so a heavily repeated id never gathers its rows in one task.
     """
-    n_same_id = F.count(F.lit(1)).over(Window.partitionBy("txn_id"))
+    repeated = (std.filter(F.col("txn_id").isNotNull()).groupBy("txn_id")
+                .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+                .select("txn_id", F.lit(True).alias("_repeated")))
+    std = std.join(repeated, "txn_id", "left")
     amount = F.col("amount")
     tests = {
         "amount_above_cap": amount > F.lit(max_amount),
         "amount_not_positive": amount <= 0,
-        "duplicate_txn_id": F.col("txn_id").isNotNull() & (n_same_id > 1),
+        "duplicate_txn_id": F.coalesce(F.col("_repeated"), F.lit(False)),
         "invalid_category": F.col("merchant_category").isNull(),
         "invalid_channel": F.col("channel").isNull(),
         "invalid_currency": F.col("currency").isNull(),
@@ -177,7 +193,7 @@ def validate_transactions(std: DataFrame, max_amount: float = 10000) -> DataFram
     }
     failed = F.array_compact(F.array(*[
         F.when(F.coalesce(tests[name], F.lit(False)), F.lit(name)) for name in CHECKS]))
-    return (std.withColumn("failed_checks", failed)
+    return (std.withColumn("failed_checks", failed).drop("_repeated")
             .withColumn("is_valid", F.size("failed_checks") == 0))
 
 

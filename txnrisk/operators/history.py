@@ -46,21 +46,26 @@ def _prior_frame() -> Window:
 
 
 def card_history(enriched: DataFrame, windows: dict[str, int] | None = None,
-                 diversity_seconds: int = 600) -> DataFrame:
+                 diversity_seconds: int = 600, carry: Sequence[str] = ()) -> DataFrame:
     """History features for every row of ``enriched`` with a timestamp.
 
+    Columns named in ``carry`` pass through with each row, which saves joining
+    the features back to the rows they came from.
+
     Returns txn_id with: count_w / sum_w per trailing window, seconds_since_prev,
     n_merchants_10m, n_categories_10m, min_amount_10m, max_amount_10m,
     prior_n / prior_mean / prior_std (prior non-null amounts), prior_rows,
     time_block and prior_block_rows (prior rows in the same 6-hour UTC block).
     """
     windows = dict(WINDOWS if windows is None else windows)
+    carry = [c for c in carry if c not in ("txn_id", "card_id", "amount")]
+    extra = [c for c in carry if c not in ("merchant_id", "merchant_category")]
     if max(windows.values()) > DAY or diversity_seconds > DAY:
         raise ValueError("trailing windows longer than one day need more context days")
     base = enriched.filter(F.col("timestamp").isNotNull()).select(
         "txn_id", "card_id", F.unix_seconds("timestamp").alias("ts"),
         F.col("amount").cast(MONEY).alias("amount"), "merchant_id", "merchant_category",
-        (utc_hour("timestamp") / 6).cast("int").alias("block"))
+        (utc_hour("timestamp") / 6).cast("int").alias("block"), *extra)
     base = base.withColumn("day", F.floor(F.col("ts") / DAY))
 
     def entry(pb: Column, kind: int, at: Column) -> Column:
@@ -72,7 +77,7 @@ def card_history(enriched: DataFrame, windows: dict[str, int] | None = None,
                 for i, w in enumerate(windows.values())]
     long = base.select("*", F.explode(F.array(*entries)).alias("e")).select(
         "txn_id", "card_id", "ts", "amount", "merchant_id", "merchant_category", "block", "day",
-        "e.pb", "e.kind", "e.at")
+        "e.pb", "e.kind", "e.at", *extra)
 
     is_row = F.col("kind") <= OWN
     is_own = F.col("kind") == OWN
@@ -86,7 +91,7 @@ def card_history(enriched: DataFrame, windows: dict[str, int] | None = None,
         return F.when(is_own, c)
 
     staged = long.select(
-        "txn_id", "card_id", "pb", "kind", "ts", "block",
+        "txn_id", "card_id", "pb", "kind", "ts", "block", "amount", *carry,
         F.sum(F.when(is_row, 1).otherwise(0)).over(running).alias("run_n"),
         F.sum(F.when(is_row, F.col("amount"))).over(running).alias("run_amt"),
         own(F.size(F.collect_set(F.when(is_row, F.col("merchant_id"))).over(recent))).alias("n_merchants_10m"),
@@ -112,7 +117,9 @@ def card_history(enriched: DataFrame, windows: dict[str, int] | None = None,
         *[at_kind(PROBE + i, "run_amt").alias(f"probe_amt{i}") for i in range(len(windows))],
         *[at_kind(OWN, c).alias(c) for c in (
             "n_merchants_10m", "n_categories_10m", "min_amount_10m", "max_amount_10m",
-            "in_rows", "in_n", "in_sum", "in_sq", "in_prev", "in_b0", "in_b1", "in_b2", "in_b3")])
+            "in_rows", "in_n", "in_sum", "in_sq", "in_prev", "in_b0", "in_b1", "in_b2", "in_b3")],
+        at_kind(OWN, "amount").alias("amount"),
+        *[F.first(F.when(F.col("kind") == OWN, F.col(c)), ignorenulls=True).alias(c) for c in carry])
 
     days = base.groupBy("card_id", "day").agg(
         F.count(F.lit(1)).alias("d_rows"), F.count("amount").alias("d_n"),
@@ -154,34 +161,58 @@ def card_history(enriched: DataFrame, windows: dict[str, int] | None = None,
         F.when(variance.isNotNull(), F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("prior_std"),
         prior_rows.cast("long").alias("prior_rows"),
         F.col("block").alias("time_block"), block_rows.cast("long").alias("prior_block_rows"),
-        F.col("ts").alias("ts"),
+        F.col("ts").alias("ts"), F.col("amount"), *carry,
     ]
     return j.select(*cols)
 
 
+def history_features(enriched: DataFrame, carry: Sequence[str] = (), **kwargs) -> DataFrame:
+    """History features for every row; rows without a timestamp get nulls.
+
+    The timed rows come from ``card_history``; the untimed ones are added by a
+    union, not a join, so no row is shuffled a second time.
+    """
+    keep = [c for c in carry if c not in ("txn_id", "card_id", "amount")]
+    timed = card_history(enriched, carry=keep, **kwargs)
+    untimed = enriched.filter(F.col("timestamp").isNull()).select(
+        "txn_id", "card_id", F.col("amount").cast(MONEY).alias("amount"), *keep)
+    return timed.unionByName(untimed, allowMissingColumns=True)
+
+
 def with_history(enriched: DataFrame, **kwargs) -> DataFrame:
     """``enriched`` plus its history columns (null for rows without a timestamp)."""
-    h = card_history(enriched, **kwargs).drop("card_id")
+    h = card_history(enriched, **kwargs).drop("card_id", "amount")
     return enriched.join(h, "txn_id", "left")
 
 
-def amount_deviation(hist: DataFrame) -> DataFrame:
-    """Deviation of each amount from the card's prior amounts and the profile's spend."""
+def deviation_columns() -> dict[str, Column]:
+    """Amount deviation from the card's prior amounts and from the profile's spend."""
     amount = F.col("amount").cast("double")
     z = F.when((F.col("prior_n") >= 2) & (F.col("prior_std") != 0),
                F.try_divide(amount - F.col("prior_mean"), F.col("prior_std")))
-    return hist.select(
-        "txn_id", "prior_n", "prior_mean", "prior_std",
-        F.try_divide(amount, F.col("prior_mean")).alias("amount_to_prior_mean"),
-        z.alias("amount_zscore"),
-        F.try_divide(amount, F.col("avg_monthly_spend").cast("double")).alias("amount_to_monthly_spend"))
+    return {
+        "prior_n": F.col("prior_n"), "prior_mean": F.col("prior_mean"),
+        "prior_std": F.col("prior_std"),
+        "amount_to_prior_mean": F.try_divide(amount, F.col("prior_mean")),
+        "amount_zscore": z,
+        "amount_to_monthly_spend": F.try_divide(amount, F.col("avg_monthly_spend").cast("double")),
+    }
 
 
-def atypical_time(hist: DataFrame, min_prior: int = 5, share: float = 0.10) -> DataFrame:
+def atypical_columns(min_prior: int = 5, share: float = 0.10) -> dict[str, Column]:
     """Whether the row's 6-hour UTC block is rarely used by the card's prior rows."""
     s = F.when(F.col("prior_rows") >= min_prior, ratio(F.col("prior_block_rows"), F.col("prior_rows")))
-    return hist.select("txn_id", F.col("time_block").cast("int"), s.alias("prior_block_share"),
-                       (s < share).alias("atypical_time"))
+    return {"time_block": F.col("time_block").cast("int"), "prior_block_share": s,
+            "atypical_time": s < share}
+
+
+def amount_deviation(hist: DataFrame) -> DataFrame:
+    """Deviation columns per row of ``hist`` (history rows carrying avg_monthly_spend)."""
+    return hist.select("txn_id", *[c.alias(n) for n, c in deviation_columns().items()])
+
+
+def atypical_time(hist: DataFrame, min_prior: int = 5, share: float = 0.10) -> DataFrame:
+    return hist.select("txn_id", *[c.alias(n) for n, c in atypical_columns(min_prior, share).items()])
 
 
 def category_firsts(enriched: DataFrame) -> DataFrame:

@@ -17,13 +17,13 @@ FEATURE_COLUMNS = (
     "ip_country_mismatch", "domestic_only")
 
 
-def history_rows(spark: SparkSession, root: str) -> DataFrame:
-    return history.with_history(core.enriched_table(spark, root))
+def history_rows(spark: SparkSession, root: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    return history.history_features(core.enriched_table(spark, root), carry=carry)
 
 
 def rolling_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Per-card count and amount over the last 10 minutes, hour and day."""
-    h = history_rows(spark, root)
+    h = history_rows(spark, root, carry=("timestamp",))
     return h.select("txn_id", "card_id", "timestamp", "count_10m", "sum_10m", "count_1h",
                     "sum_1h", "count_24h", "sum_24h", "seconds_since_prev")
 
@@ -35,7 +35,7 @@ def merchant_diversity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def amount_deviation(spark: SparkSession, root: str) -> DataFrame:
-    return history.amount_deviation(history_rows(spark, root))
+    return history.amount_deviation(history_rows(spark, root, carry=("avg_monthly_spend",)))
 
 
 def atypical_time(spark: SparkSession, root: str) -> DataFrame:
@@ -55,32 +55,38 @@ def geo_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def velocity_attacks(spark: SparkSession, root: str) -> DataFrame:
-    return history.velocity_attacks(history_rows(spark, root))
+    return history.velocity_attacks(history.card_history(
+        core.enriched_table(spark, root), carry=("merchant_id", "merchant_category", "is_fraud")))
 
 
 def build_feature_table(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every feature of a transaction next to its label, one row per fact row.
 
     ``enriched`` should be a materialised fact table: it is read by several
-    branches (history, category firsts, device marks) joined back on txn_id.
+    branches (history, category firsts, device marks). The history branch
+    carries what amount deviation and time-of-day need, so the fact rows are
+    joined on txn_id with three narrow feature tables; the geographic columns
+    are computed on the fact rows directly.
     """
-    hist = history.card_history(enriched).drop("card_id", "ts")
-    dev = history.amount_deviation(
-        hist.join(enriched.select("txn_id", "amount", "avg_monthly_spend"), "txn_id"))
-    atyp = history.atypical_time(hist)
+    hist = history.history_features(enriched, carry=("avg_monthly_spend",))
+    dev, atyp = history.deviation_columns(), history.atypical_columns()
+    timed = hist.select(
+        "txn_id", "count_10m", "sum_10m", "count_1h", "sum_1h", "count_24h", "sum_24h",
+        "seconds_since_prev", "n_merchants_10m", "n_categories_10m", "prior_n",
+        dev["amount_zscore"].alias("amount_zscore"),
+        dev["amount_to_prior_mean"].alias("amount_to_prior_mean"),
+        atyp["atypical_time"].alias("atypical_time"))
     unusual = history.unusual_category(enriched)
     # Device columns come from device_trust, which has rows only for transactions
     # with a session and a timestamp.
     trust = history.device_trust(enriched).select(
         "txn_id", F.col("any_vpn").alias("trust_any_vpn"), F.col("all_known").alias("trust_all_known"),
         "prior_device_fraud")
-    geo = history.geo_features(enriched).drop("is_international_given", "domestic_only")
-    out = (enriched.join(hist, "txn_id", "left")
-           .join(dev.select("txn_id", "amount_zscore", "amount_to_prior_mean"), "txn_id", "left")
-           .join(atyp.select("txn_id", "atypical_time"), "txn_id", "left")
-           .join(unusual, "txn_id", "left")
-           .join(trust, "txn_id", "left")
-           .join(geo, "txn_id", "left"))
+    out = (enriched.withColumns({
+        "is_international_calc": history.international_calc(),
+        "ip_country_mismatch": F.when(F.col("session_count") > 0,
+                                      F.col("ip_country") != F.col("country"))})
+        .join(timed, "txn_id", "left").join(unusual, "txn_id", "left").join(trust, "txn_id", "left"))
     spend = F.try_divide(F.col("amount").cast("double"), F.col("avg_monthly_spend").cast("double"))
     out = (out.drop("any_vpn", "all_known")
            .withColumnsRenamed({"trust_any_vpn": "any_vpn", "trust_all_known": "all_known"}))

@@ -18,9 +18,11 @@ LEGACY_BLACKLIST = ("NG", "RU")
 def rule_inputs(enriched: DataFrame) -> DataFrame:
     """The fact rows with what the rules read: count_10m and the geographic signals."""
     hist = history.card_history(enriched).select("txn_id", "count_10m")
-    geo = history.geo_features(enriched).select("txn_id", "is_international_calc",
-                                               "ip_country_mismatch")
-    return enriched.join(hist, "txn_id", "left").join(geo, "txn_id", "left")
+    return enriched.withColumns({
+        "is_international_calc": history.international_calc(),
+        "ip_country_mismatch": F.when(F.col("session_count") > 0,
+                                      F.col("ip_country") != F.col("country")),
+    }).join(hist, "txn_id", "left")
 
 
 def scored_rows(spark: SparkSession, root: str) -> DataFrame:
