@@ -83,14 +83,16 @@ def dedup_transactions(raw: DataFrame) -> DataFrame:
 def clean_transactions(raw: DataFrame) -> DataFrame:
     """The transaction set of every downstream job: de-duplicated, then standardised.
 
-    De-duplication is keyed on the raw id (carried with its trimmed form, the
-    key of every later join) and aggregates partially before its shuffle, so
-    even a txn_id re-sent a great many times moves one row per map task.
+    Keyed on the trimmed txn_id, the key of the fact table (ids that differ
+    only by blanks are one transaction). The de-duplicating aggregation runs
+    partially before its shuffle, so a txn_id re-sent a great many times moves
+    one row per map task, and its output stays hash-partitioned on txn_id: the
+    session and report joins that follow move no fact rows.
     """
     rules = transaction_text_rules()
     keyed = raw.select(*TXN_COLUMNS).withColumn("_tid", F.trim("txn_id"))
     deduped = _first_per_key(
-        keyed, ["_tid", "txn_id"], [(F.unix_micros("timestamp"), True), (F.col("amount"), True)])
+        keyed, ["_tid"], [(F.unix_micros("timestamp"), True), (F.col("amount"), True)])
     return deduped.select(
         F.col("_tid").alias("txn_id"), *[rules[c].alias(c) for c in TXN_COLUMNS[1:]])
 

@@ -36,7 +36,7 @@ t AS (
          {_dom("lower(trim(channel))", domains.CHANNELS)} AS channel,
          is_international,
          CAST(timezone('UTC', "timestamp") AS DATE) AS txn_date
-  FROM (SELECT *, row_number() OVER (PARTITION BY txn_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY trim(txn_id)
                  ORDER BY "timestamp" DESC NULLS LAST, amount DESC NULLS LAST, """ + TXN_TIES + """) AS rn
         FROM card_transactions)
   WHERE rn = 1)"""
