@@ -41,6 +41,33 @@ def _first_per_key(df: DataFrame, keys: Sequence[str],
     return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.row.*").select(*df.columns)
 
 
+def deduplicate(df: DataFrame, keys: Sequence[str],
+                order: Sequence[tuple[str | Column, bool]]) -> DataFrame:
+    """One row per key, the first by ``order`` ((column, descending) pairs), nulls last.
+
+    Remaining columns break ties, ascending with nulls last. Built on partial
+    aggregation, so a hot key is reduced map-side before the shuffle.
+    """
+    return _first_per_key(df, keys, [(F.col(c) if isinstance(c, str) else c, d) for c, d in order])
+
+
+def validate(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """Add ``failed_checks`` (sorted names of the checks a row fails) and ``is_valid``.
+
+    A check expression is true when the row fails it; a null result counts as
+    passed, so an unknown value fails only through a dedicated missing-value check.
+    """
+    failed = F.array_compact(F.array(*[
+        F.when(F.coalesce(checks[name], F.lit(False)), F.lit(name)) for name in sorted(checks)]))
+    return df.withColumn("failed_checks", failed).withColumn(
+        "is_valid", F.size("failed_checks") == 0)
+
+
+def split_valid(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows, quarantined rows with their failed checks) of a validated frame."""
+    return tagged.filter("is_valid"), tagged.filter(~F.col("is_valid"))
+
+
 def transaction_text_rules() -> dict[str, Column]:
     """Typed, trimmed and domain-checked transaction columns."""
     return {
@@ -146,7 +173,7 @@ def profiles_by_card(raw: DataFrame) -> DataFrame:
 
 
 def handle_nulls(profiles: DataFrame, required: Sequence[str] = ("customer_id", "card_id"),
-                 ) -> tuple[DataFrame, DataFrame]:
+                 defaults: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split profiles into (kept, rejected) and fill documented defaults on kept rows.
 
     Rejected rows lack a required column. Kept rows get ``income_bracket``
@@ -156,19 +183,15 @@ def handle_nulls(profiles: DataFrame, required: Sequence[str] = ("customer_id",
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
-    kept = profiles.filter(~missing).select(*[
-        F.coalesce(lower_trim("income_bracket"), F.lit("unknown")).alias(c) if c == "income_bracket"
-        else F.coalesce(F.col(c), F.array().cast("array<string>")).alias(c) if c == "typical_categories"
-        else F.col(c)
-        for c in PROFILE_COLUMNS])
+    fills = {
+        "income_bracket": F.coalesce(lower_trim("income_bracket"), F.lit("unknown")),
+        "typical_categories": F.coalesce(F.col("typical_categories"), F.array().cast("array<string>")),
+    }
+    fills.update(defaults or {})
+    kept = profiles.filter(~missing).select(*[fills.get(c, F.col(c)).alias(c) for c in profiles.columns])
     return kept, profiles.filter(missing)
 
 
-CHECKS = ("amount_above_cap", "amount_not_positive", "duplicate_txn_id", "invalid_category",
-          "invalid_channel", "invalid_currency", "missing_amount", "missing_timestamp",
-          "missing_txn_id")
-
-
 def validate_transactions(std: DataFrame, max_amount: float = 10000) -> DataFrame:
     """Tag each standardised transaction with the checks it fails.
 
@@ -193,10 +216,7 @@ def validate_transactions(std: DataFrame, max_amount: float = 10000) -> DataFram
         "missing_timestamp": F.col("timestamp").isNull(),
         "missing_txn_id": F.col("txn_id").isNull(),
     }
-    failed = F.array_compact(F.array(*[
-        F.when(F.coalesce(tests[name], F.lit(False)), F.lit(name)) for name in CHECKS]))
-    return (std.withColumn("failed_checks", failed).drop("_repeated")
-            .withColumn("is_valid", F.size("failed_checks") == 0))
+    return validate(std, tests).drop("_repeated")
 
 
 def flatten_categories(customers: DataFrame) -> DataFrame:

@@ -41,11 +41,18 @@ def curate_fraud_reports(spark: SparkSession, src: str, dst: str) -> DataFrame:
     return read_table(spark, dst, _with_partition(schemas.REPORTS, "fraud_type"))
 
 
-def curate_transactions(spark: SparkSession, src: str, dst: str) -> DataFrame:
-    """Transaction CSV to Parquet partitioned by the UTC date of the transaction."""
+def curate_transactions(spark: SparkSession, src: str, dst: str,
+                        by: tuple[str, ...] = ("txn_date",)) -> DataFrame:
+    """Transaction CSV to Parquet partitioned by the UTC date of the transaction.
+
+    ``by`` may name other partition columns instead, such as ``channel``.
+    """
     df = read_csv(spark, src, schemas.TRANSACTIONS).withColumn("txn_date", utc_date("timestamp"))
-    write_partitioned(df, dst, ["txn_date"])
-    return read_table(spark, dst, _with_partition(schemas.TRANSACTIONS, "txn_date", DateType()))
+    write_partitioned(df, dst, list(by))
+    schema = schemas.TRANSACTIONS
+    for c in by:
+        schema = _with_partition(schema, c, DateType() if c == "txn_date" else StringType())
+    return read_table(spark, dst, schema)
 
 
 def read_zone(spark: SparkSession, path: str, column: str | None = None,
