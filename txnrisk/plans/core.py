@@ -51,6 +51,13 @@ def materialize(spark: SparkSession, df: DataFrame, name: str,
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def enriched_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """The fact table written once (partitioned by txn_date) and read back."""
-    return materialize(spark, enriched(spark, root), "enriched_transactions", ("txn_date",), path)
+def enriched_table(spark: SparkSession, root: str, path: str | None = None,
+                   published: bool = False) -> DataFrame:
+    """The fact table written once and read back.
+
+    The published table is partitioned by txn_date; an intermediate copy for
+    jobs that read the fact table several times is written without
+    partitions (fewer, larger files, no partition discovery on re-read).
+    """
+    by = ("txn_date",) if published else ()
+    return materialize(spark, enriched(spark, root), "enriched_transactions", by, path)
