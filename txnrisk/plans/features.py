@@ -29,32 +29,41 @@ def rolling_velocity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merchant_diversity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct merchants and categories and the amount range per card over the last 10 minutes."""
     h = history_rows(spark, root)
     return h.select("txn_id", "n_merchants_10m", "n_categories_10m", "min_amount_10m",
                     "max_amount_10m")
 
 
 def amount_deviation(spark: SparkSession, root: str) -> DataFrame:
+    """Each amount against the card's earlier amounts and the profile's monthly spend."""
     return history.amount_deviation(history_rows(spark, root, carry=("avg_monthly_spend",)))
 
 
 def atypical_time(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a transaction falls in a 6-hour UTC block the card rarely uses."""
     return history.atypical_time(history_rows(spark, root))
 
 
 def unusual_category(spark: SparkSession, root: str) -> DataFrame:
+    """Category outside the profile's typical ones, and a card's first use of a category."""
     return history.unusual_category(core.enriched_table(spark, root))
 
 
 def device_trust(spark: SparkSession, root: str) -> DataFrame:
+    """Trust score per transaction with a session, from known-device status, VPN use and earlier
+    confirmed fraud on the device.
+    """
     return history.device_trust(core.enriched_table(spark, root))
 
 
 def geo_features(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputed international flag, IP-country mismatch and the domestic-only flag."""
     return history.geo_features(core.enriched(spark, root))
 
 
 def velocity_attacks(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of rapid transactions on one card in which the velocity rule fires."""
     return history.velocity_attacks(history.card_history(
         core.enriched_table(spark, root), carry=("merchant_id", "merchant_category", "is_fraud")))
 

@@ -11,32 +11,41 @@ from . import core, expected_sql
 
 
 def gate_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily gate: amounts present, positive and at most the cap."""
     return quality.gate_amounts(Lake(spark, root).card_transactions)
 
 
 def gate_resolutions(spark: SparkSession, root: str) -> DataFrame:
+    """Daily gate: report resolutions are confirmed_fraud or false_alarm."""
     return quality.gate_resolutions(clean.standardize_reports(Lake(spark, root).fraud_reports))
 
 
 def gate_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Daily gate: no txn_id occurs more than once in the whole feed."""
     return quality.gate_duplicate_ids(Lake(spark, root).card_transactions)
 
 
 def gate_fraud_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Daily gate: each day's fraud rate lies within bounds."""
     labelled = core.labelled(spark, root).withColumn("txn_date", utc_date("timestamp"))
     return quality.gate_fraud_rate(labelled)
 
 
 def all_gates(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The four gates, each one row per daily batch."""
     return [gate_amounts(spark, root), gate_resolutions(spark, root),
             gate_fraud_rate(spark, root), gate_duplicate_ids(spark, root)]
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """All gates combined; publishing is allowed only when every check passed."""
     return quality.quality_report(*all_gates(spark, root))
 
 
 def late_report_relabel(spark: SparkSession, root: str, day: str = "2026-03-02") -> DataFrame:
+    """Transaction dates whose labels change when a day's reports arrive, so a refresh rewrites
+    only those.
+    """
     lake = Lake(spark, root)
     return quality.late_report_relabel(core.transactions(spark, root),
                                        clean.standardize_reports(lake.fraud_reports), day)

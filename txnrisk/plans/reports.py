@@ -20,55 +20,78 @@ def fraud_rate_by_dims(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_channel_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rate and lift by device type, OS and browser (rows with sessions) and by channel, to
+    decide where to step up authentication.
+    """
     return analytics.device_channel_risk(core.enriched(spark, root))
 
 
 def vpn_fraud_association(spark: SparkSession, root: str) -> DataFrame:
+    """VPN use against confirmed fraud: two-by-two counts, rates, relative risk and phi."""
     return analytics.vpn_fraud_association(core.enriched(spark, root))
 
 
 def geo_corridors(spark: SparkSession, root: str) -> DataFrame:
+    """The international (home country, transaction country) corridors with the highest fraud
+    rates, for enhanced monitoring.
+    """
     return analytics.geo_corridors(core.enriched(spark, root))
 
 
 def fraud_loss_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Confirmed losses by fraud type, their shares of all losses and of all volume."""
     return analytics.fraud_loss_breakdown(core.labelled(spark, root))
 
 
 def merchant_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per directory merchant: volume, distinct cards, fraud count, rate and losses, and observed
+    against listed average ticket.
+    """
     return analytics.merchant_scorecard(core.enriched(spark, root),
                                         Lake(spark, root).merchant_directory)
 
 
 def rescore_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stale 1-10 merchant scores with scores from observed fraud and report the
+    change.
+    """
     return analytics.rescore_merchants(merchant_scorecard(spark, root))
 
 
 def merchant_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """The merchants with the highest fraud rates among those with enough volume."""
     return analytics.merchant_watchlist(merchant_scorecard(spark, root))
 
 
 def customer_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Behavioural profile per card from history before the cutoff (fraud known by then excluded).
+    """
     return analytics.customer_baselines(core.enriched(spark, root))
 
 
 def report_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate transaction-to-report delay per fraud type, with exact counts."""
     lake = Lake(spark, root)
     return analytics.report_lag_percentiles(clean.dedup_transactions(lake.card_transactions),
                                             clean.standardize_reports(lake.fraud_reports))
 
 
 def merchant_distinct_cards_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct cards per merchant and day: the reach figure at cluster scale."""
     lake = Lake(spark, root)
     return analytics.merchant_distinct_cards_approx(clean.dedup_transactions(lake.card_transactions))
 
 
 def behavior_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Deviation features ranked by standardised mean difference between fraud and normal rows,
+    overall and for account takeover.
+    """
     rows = features.build_feature_table(core.enriched_table(spark, root), keep=("fraud_type",))
     return evaluate.behavior_anomalies(rows)
 
 
 def rank_risk_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Features ranked by information value over fixed bins: which ones separate fraud best."""
     return evaluate.rank_risk_indicators(features.feature_rows(spark, root))
 
 

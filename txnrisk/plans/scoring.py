@@ -35,12 +35,14 @@ def scored_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_high_amount(spark: SparkSession, root: str) -> DataFrame:
+    """Real-time rule: amount above three times the monthly spend."""
     e = core.enriched(spark, root)
     return e.select("txn_id", "card_id", rules.high_amount(
         F.col("amount"), F.col("avg_monthly_spend")).alias("high_amount"))
 
 
 def rule_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Real-time rule: more than five transactions on the card within ten minutes."""
     e = core.enriched_table(spark, root)
     hist = history.card_history(e).select("txn_id", "count_10m")
     return e.join(hist, "txn_id", "left").select(
@@ -48,12 +50,14 @@ def rule_velocity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_international(spark: SparkSession, root: str) -> DataFrame:
+    """Real-time rule: international transaction on a domestic-only card."""
     e = core.enriched(spark, root)
     return e.select("txn_id", "card_id", rules.domestic_only_international(
         history.international_calc(), F.col("domestic_only")).alias("domestic_only_international"))
 
 
 def legacy_rule_flags(spark: SparkSession, root: str) -> DataFrame:
+    """The four families of the old rule set rebuilt as flags, to compare with the new rules."""
     rows = rule_inputs(core.enriched_table(spark, root))
     return scoring.legacy_rule_flags(rows, LEGACY_MAX_AMOUNT, LEGACY_BLACKLIST)
 
@@ -73,30 +77,38 @@ def score_transactions(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def legacy_alert_precision(spark: SparkSession, root: str) -> DataFrame:
+    """The current engine's flag rate, precision and recall, overall and per rule family."""
     lake = Lake(spark, root)
     return evaluate.legacy_alert_precision(core.enriched(spark, root), lake.legacy_alerts)
 
 
 def false_positive_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Among legacy-flagged transactions, what separates true fraud from false positives."""
     return evaluate.false_positive_drivers(scored_rows(spark, root))
 
 
 def false_positive_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Customer segments where the legacy engine's false positives concentrate."""
     lake = Lake(spark, root)
     return evaluate.false_positive_segments(
         scoring.with_legacy(core.enriched(spark, root), lake.legacy_alerts))
 
 
 def stratified_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, precision, recall, F1 and flag rate per model and channel."""
     return evaluate.stratified_metrics(scored_rows(spark, root))
 
 
 def detection_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud caught in real time by the new rules or the legacy engine against found only by
+    report, with the reporting lag.
+    """
     rows = core.materialize(spark, scored_rows(spark, root), "scored_rows")
     return evaluate.detection_gap(rows)
 
 
 def business_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Dollar impact of each new rule against the current engine."""
     return evaluate.business_impact(scored_rows(spark, root))
 
 
