@@ -69,7 +69,7 @@ def daily_refresh(spark: SparkSession, root: str, lake_out: str, day: str) -> Da
     """
     lake = Lake(spark, root)
     d = F.to_date(F.lit(day))
-    end = F.to_timestamp(F.date_add(d, 1))
+    end = F.timestamp_seconds((F.unix_date(d) + 1).cast("long") * 86400)
     txns = lake.card_transactions.filter(F.col("timestamp") < end)
     reports_raw = lake.fraud_reports
     std_reports = clean.standardize_reports(reports_raw)

@@ -19,6 +19,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "timeZone": "UTC",
 }
 
 
