@@ -26,16 +26,15 @@ def test_publish_counts_match_sources(spark, data_dir, tmp_path):
 def test_refresh_rerun_changes_nothing(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.01")
     lake = str(tmp_path / "lake")
-    steps = {r["step"]: r for r in publish.daily_refresh(spark, root, lake, "2026-03-01").collect()}
-    assert "gate:all" in steps
-    if "blocked:publishing" in steps:
-        assert not os.path.exists(f"{lake}/enriched_transactions")
-        return
+    blocked = {r["step"] for r in publish.daily_refresh(spark, root, lake, "2026-03-01").collect()}
+    assert "blocked:publishing" in blocked and not os.path.exists(f"{lake}/enriched_transactions")
+    steps = {r["step"]: r for r in publish.daily_refresh(spark, root, lake, "2026-03-02").collect()}
+    assert steps["gate:all"]["n_failed"] == 0 and "rewrite:enriched_transactions" in steps
     first = spark.read.parquet(f"{lake}/enriched_transactions").collect()
-    publish.daily_refresh(spark, root, lake, "2026-03-01").collect()
+    publish.daily_refresh(spark, root, lake, "2026-03-02").collect()
     second = spark.read.parquet(f"{lake}/enriched_transactions").collect()
     assert sorted(map(repr, first)) == sorted(map(repr, second))
     dates = {r["txn_date"] for r in first}
-    assert max(dates).isoformat() == "2026-03-01"
-    days = spark.read.parquet(f"{lake}/enriched_transactions").filter(F.col("txn_date") == "2026-03-01")
+    assert max(dates).isoformat() == "2026-03-02"
+    days = spark.read.parquet(f"{lake}/enriched_transactions").filter(F.col("txn_date") == "2026-03-02")
     assert days.count() > 0
