@@ -68,16 +68,21 @@ def card_history(enriched: DataFrame, windows: dict[str, int] | None = None,
         (utc_hour("timestamp") / 6).cast("int").alias("block"), *extra)
     base = base.withColumn("day", F.floor(F.col("ts") / DAY))
 
-    def entry(pb: Column, kind: int, at: Column) -> Column:
-        return F.struct(pb.alias("pb"), F.lit(kind).alias("kind"), at.alias("at"))
-
-    entries = [entry(F.col("day"), OWN, F.col("ts")),
-               entry(F.col("day") + 1, CONTEXT, F.col("ts"))]
-    entries += [entry(F.col("day"), PROBE + i, F.col("ts") - w)
+    # Each row becomes its own entry, a context copy in the next day and one
+    # probe per window; every kind carries only the columns it is read for.
+    payload = ["txn_id", "ts", "amount", "merchant_id", "merchant_category", "block", *extra]
+
+    def entry(pb: Column, kind: int, at: Column, keep: set[str]) -> Column:
+        cols = [(F.col(c) if c in keep else F.lit(None).cast(base.schema[c].dataType)).alias(c)
+                for c in payload]
+        return F.struct(pb.alias("pb"), F.lit(kind).alias("kind"), at.alias("at"), *cols)
+
+    entries = [entry(F.col("day"), OWN, F.col("ts"), set(payload)),
+               entry(F.col("day") + 1, CONTEXT, F.col("ts"),
+                     {"amount", "merchant_id", "merchant_category"})]
+    entries += [entry(F.col("day"), PROBE + i, F.col("ts") - w, {"txn_id"})
                 for i, w in enumerate(windows.values())]
-    long = base.select("*", F.explode(F.array(*entries)).alias("e")).select(
-        "txn_id", "card_id", "ts", "amount", "merchant_id", "merchant_category", "block", "day",
-        "e.pb", "e.kind", "e.at", *extra)
+    long = base.select("card_id", F.explode(F.array(*entries)).alias("e")).select("card_id", "e.*")
 
     is_row = F.col("kind") <= OWN
     is_own = F.col("kind") == OWN
