@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ..functions.numeric import MONEY, money_sum, ratio
 from ..functions.time import utc_date, utc_hour
@@ -205,26 +206,43 @@ def customer_baselines(enriched: DataFrame, as_of: str = "2026-07-04T00:00:00Z",
     """Behavioural profile per card from history before ``as_of``.
 
     History excludes rows at or after the cutoff and fraud confirmed before
-    it. Per-card scalars come from one partially aggregated pass; category and
-    hour counts from a second, whose per-card lists are bounded by the
-    category domain and the 24 hours.
+    it. One pass: each row feeds its card's totals, its UTC hour and its
+    category; the first, partially aggregated level is keyed by (card, kind,
+    key), and the per-card lists of the second are bounded by the 24 hours and
+    the category domain. Amount sums and squares are exact decimals.
     """
     cut = F.to_timestamp(F.lit(as_of))
     hist = enriched.filter(
         F.col("timestamp").isNotNull() & (F.col("timestamp") < cut)
         & ~F.coalesce(F.col("is_fraud") & (F.col("confirmed_at") < cut), F.lit(False)))
-    amount = F.col("amount").cast("double")
-    scalars = hist.groupBy("card_id").agg(
-        F.count(F.lit(1)).alias("n_txns"), F.avg(amount).alias("avg_amount"),
-        F.stddev_samp(amount).alias("std_amount"),
-        ratio(F.count_if("is_international"), F.count("is_international")).alias("international_share"))
-    keys = F.array(F.struct(F.lit("h").alias("kind"), utc_hour("timestamp").cast("string").alias("key")),
+    keys = F.array(F.struct(F.lit("s").alias("kind"), F.lit(None).cast("string").alias("key")),
+                   F.struct(F.lit("h").alias("kind"), utc_hour("timestamp").cast("string").alias("key")),
                    F.struct(F.lit("c").alias("kind"), F.col("merchant_category").alias("key")))
-    counts = (hist.select("card_id", F.explode(keys).alias("k")).filter(F.col("k.key").isNotNull())
-              .groupBy("card_id", "k.kind", "k.key").agg(F.count(F.lit(1)).alias("n")))
-    lists = counts.groupBy("card_id").agg(
-        F.collect_list(F.struct((F.lit(0) - F.col("n")).alias("neg"), F.col("kind"),
-                                F.col("key"))).alias("entries"))
+    amount = F.col("amount").cast(MONEY)
+    is_total = F.col("k.kind") == "s"
+    level1 = (hist.select("card_id", "amount", "is_international", F.explode(keys).alias("k"))
+              .filter(is_total | F.col("k.key").isNotNull())
+              .groupBy("card_id", "k.kind", "k.key").agg(
+                  F.count(F.lit(1)).alias("n"),
+                  F.count(F.when(is_total, amount)).alias("n_amt"),
+                  F.sum(F.when(is_total, amount)).alias("s"),
+                  F.sum(F.when(is_total, amount * amount)).alias("ss"),
+                  F.count_if(is_total & F.col("is_international")).alias("n_intl"),
+                  F.count(F.when(is_total, F.col("is_international"))).alias("n_known")))
+    total = F.col("kind") == "s"
+    per_card = level1.groupBy("card_id").agg(
+        F.sum(F.when(total, F.col("n"))).alias("n_txns"),
+        F.sum(F.when(total, F.col("n_amt"))).alias("n_amt"),
+        F.sum(F.when(total, F.col("s"))).alias("s"),
+        F.sum(F.when(total, F.col("ss"))).alias("ss"),
+        F.sum(F.when(total, F.col("n_intl"))).alias("n_intl"),
+        F.sum(F.when(total, F.col("n_known"))).alias("n_known"),
+        F.collect_list(F.when(~total, F.struct((F.lit(0) - F.col("n")).alias("neg"), F.col("kind"),
+                                               F.col("key")))).alias("entries"))
+    n_amt = F.col("n_amt")
+    spread = n_amt.cast(DecimalType(20, 0)) * F.col("ss").cast(DecimalType(38, 4)) - F.col("s") * F.col("s")
+    std = F.when(n_amt >= 2, F.sqrt(F.greatest(
+        F.try_divide(spread.cast("double"), (n_amt * (n_amt - 1)).cast("double")), F.lit(0.0))))
     ranked = F.array_sort("entries")
     cats = F.filter(ranked, lambda e: e["kind"] == "c")
     hours = F.filter(ranked, lambda e: e["kind"] == "h")
@@ -232,15 +250,14 @@ def customer_baselines(enriched: DataFrame, as_of: str = "2026-07-04T00:00:00Z",
                                                          (F.lit(0) - e["neg"]).alias("n")))
     peak = F.array_min(F.transform(hours, lambda e: F.struct(e["neg"].alias("neg"),
                                                              e["key"].cast("int").alias("hour"))))
-    profiles = lists.select(
-        "card_id",
+    return per_card.select(
+        "card_id", F.col("n_txns").cast("long").alias("n_txns"),
+        F.try_divide(F.col("s").cast("double"), n_amt.cast("double")).alias("avg_amount"),
+        std.alias("std_amount"),
         F.transform(F.slice(cats, 1, top_n), lambda e: e["key"]).alias("top_categories"),
-        F.map_from_entries(hour_entries).alias("hour_counts"),
-        peak["hour"].alias("peak_hour"))
-    return scalars.join(profiles, "card_id", "left").select(
-        "card_id", "n_txns", "avg_amount", "std_amount", "top_categories",
-        F.col("hour_counts").cast("map<int,bigint>").alias("hour_counts"),
-        F.col("peak_hour").cast("int").alias("peak_hour"), "international_share")
+        F.map_from_entries(hour_entries).cast("map<int,bigint>").alias("hour_counts"),
+        peak["hour"].cast("int").alias("peak_hour"),
+        ratio(F.col("n_intl"), F.col("n_known")).alias("international_share"))
 
 
 def report_lag_percentiles(txns: DataFrame, reports: DataFrame, accuracy: int = 10000) -> DataFrame:

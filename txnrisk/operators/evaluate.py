@@ -9,34 +9,45 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import MONEY, money_sum, ratio
 from ..functions.rules import RULE_WEIGHTS
+from .scoring import legacy_alert_summary
 from .stats import exact_median
 
 
 def legacy_alert_precision(enriched: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Flag rate, precision and recall of the legacy engine, overall and per rule family."""
-    per_family = (alerts.select(F.trim("txn_id").alias("txn_id"),
-                                F.lower(F.trim("rule_family")).alias("rule_family"))
-                  .dropDuplicates())
-    facts = enriched.select("txn_id", "is_fraud")
-    flagged = per_family.join(facts, "txn_id", "inner")
-    fam = F.explode(F.array(F.col("rule_family"), F.lit("all"))).alias("family")
-    per_txn = flagged.select("txn_id", "is_fraud", fam).dropDuplicates(["family", "txn_id"])
-    counts = per_txn.groupBy("family").agg(F.count(F.lit(1)).alias("n_flagged"),
-                                           F.count_if("is_fraud").alias("n_true_positive"))
-    totals = facts.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("is_fraud").alias("n_fraud"))
-    all_row = totals.select(F.lit("all").alias("family"), "n_rows", "n_fraud")
-    j = all_row.join(counts, "family", "full_outer")
+    """Flag rate, precision and recall of the legacy engine, overall and per rule family.
+
+    One pass over the fact rows: alerts are first reduced to each flagged
+    transaction's set of families (bounded by the family vocabulary), then
+    every fact row feeds the totals and, when flagged, ``all`` and each of its
+    families once. Alerts naming other transactions drop out in the join.
+    """
+    flagged = legacy_alert_summary(alerts)
+    rows = enriched.select("txn_id", "is_fraud").join(flagged, "txn_id", "left")
+    groups = F.concat(
+        F.array(F.lit(None).cast("string")),
+        F.when(F.col("legacy_rule_families").isNotNull(),
+               F.concat(F.array(F.lit("all")), F.col("legacy_rule_families")))
+        .otherwise(F.array().cast("array<string>")))
+    long = rows.select(F.explode(groups).alias("family"), "is_fraud")
+    g = long.groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_fraud").alias("tp"))
     every = Window.partitionBy()
-    n_rows = F.max("n_rows").over(every)
-    n_fraud = F.max("n_fraud").over(every)
+    totals = F.col("family").isNull()
+    n_rows = F.max(F.when(totals, F.col("n"))).over(every)
+    n_fraud = F.max(F.when(totals, F.col("tp"))).over(every)
+    with_totals = g.select("*", n_rows.alias("n_rows"), n_fraud.alias("n_fraud"))
+    all_row = with_totals.filter(totals).select(
+        F.lit("all").alias("family"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("tp"),
+        "n_rows", "n_fraud")
+    per = with_totals.filter(~totals).unionByName(all_row).groupBy("family").agg(
+        F.sum("n").alias("n_flagged"), F.sum("tp").alias("n_true_positive"),
+        F.max("n_rows").alias("n_rows"), F.max("n_fraud").alias("n_fraud"))
     precision = ratio(F.col("n_true_positive"), F.col("n_flagged"))
-    return j.select(
-        F.col("family").alias("rule_family"),
-        F.coalesce("n_flagged", F.lit(0)).alias("n_flagged"),
-        ratio(F.coalesce("n_flagged", F.lit(0)), n_rows).alias("flag_rate"),
-        F.coalesce("n_true_positive", F.lit(0)).alias("n_true_positive"),
+    return per.select(
+        F.col("family").alias("rule_family"), F.col("n_flagged").cast("long").alias("n_flagged"),
+        ratio(F.col("n_flagged"), F.col("n_rows")).alias("flag_rate"),
+        F.col("n_true_positive").cast("long").alias("n_true_positive"),
         precision.alias("precision"), (F.lit(1.0) - precision).alias("fp_share"),
-        ratio(F.coalesce("n_true_positive", F.lit(0)), n_fraud).alias("recall"))
+        ratio(F.col("n_true_positive"), F.col("n_fraud")).alias("recall"))
 
 
 def _as_text(c: Column) -> Column:
