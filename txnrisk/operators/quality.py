@@ -97,11 +97,12 @@ def late_report_relabel(txns: DataFrame, reports: DataFrame, day: str) -> DataFr
     after = report_labels(scope).select("txn_id", F.col("is_fraud").alias("after"))
     changed = (after.join(before, "txn_id", "left")
                .filter(F.col("after") != F.coalesce(F.col("before"), F.lit(False)))
-               .select("txn_id"))
-    t = txns.select("txn_id", utc_date("timestamp").alias("txn_date"))
-    relabelled = t.join(changed, "txn_id", "inner").groupBy("txn_date").agg(
-        F.count(F.lit(1)).alias("n_relabelled"))
-    news = (new.select("txn_id", "report_id").join(t, "txn_id", "inner")
-            .groupBy("txn_date").agg(F.count_distinct("report_id").alias("n_new_reports")))
-    return relabelled.join(news, "txn_date", "left").select(
-        "txn_date", "n_relabelled", F.coalesce("n_new_reports", F.lit(0)).alias("n_new_reports"))
+               .select("txn_id", F.lit(True).alias("relabelled")))
+    # One pass over the transactions named by the day's reports: each row
+    # carries its date, whether its label changed and one of the report ids.
+    named = new.select("txn_id", "report_id").distinct().join(changed, "txn_id", "left")
+    t = txns.select("txn_id", utc_date("timestamp").alias("txn_date")).join(named, "txn_id", "inner")
+    per_date = t.groupBy("txn_date").agg(
+        F.count_distinct(F.when(F.col("relabelled"), F.col("txn_id"))).alias("n_relabelled"),
+        F.count_distinct("report_id").alias("n_new_reports"))
+    return per_date.filter(F.col("n_relabelled") > 0).select("txn_date", "n_relabelled", "n_new_reports")
