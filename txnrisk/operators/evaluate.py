@@ -239,3 +239,25 @@ def rank_risk_indicators(features: DataFrame, names: Sequence[str] = IV_FEATURES
         F.count(F.lit(1)).cast("int").alias("n_bins"), F.sum("part").alias("iv"))
     rank = F.row_number().over(Window.orderBy(F.col("iv").desc_nulls_last(), "feature"))
     return iv.select("feature", "n_bins", "iv", rank.cast("int").alias("rank"))
+
+
+def score_threshold_metrics(rows: DataFrame) -> DataFrame:
+    """Confusion counts, precision, recall and flag rate of flagging at risk_score >= threshold.
+
+    One row per observed risk_score. Rows are first counted per score (at most
+    101 groups), then cumulative sums over the scores, highest first, give
+    every threshold's counts without a second pass over the rows.
+    """
+    g = rows.groupBy(F.col("risk_score").alias("threshold")).agg(
+        F.count_if("is_fraud").alias("pos"), F.count_if(~F.col("is_fraud")).alias("neg"))
+    down = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    every = Window.partitionBy()
+    tp, fp = F.sum("pos").over(down), F.sum("neg").over(down)
+    all_pos, all_neg = F.sum("pos").over(every), F.sum("neg").over(every)
+    c = g.select("threshold", tp.alias("tp"), fp.alias("fp"), all_pos.alias("p"), all_neg.alias("n"))
+    return c.select(
+        F.col("threshold").cast("int"), "tp", "fp", (F.col("p") - F.col("tp")).alias("fn"),
+        (F.col("n") - F.col("fp")).alias("tn"),
+        ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+        ratio(F.col("tp"), F.col("p")).alias("recall"),
+        ratio(F.col("tp") + F.col("fp"), F.col("p") + F.col("n")).alias("flag_rate"))

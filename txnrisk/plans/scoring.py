@@ -237,3 +237,22 @@ SELECT rule, fraud_caught, extra_fraud_caught, loss_prevented, added_false_posit
        CAST(loss_prevented - added_false_positives * CAST(3.50 AS DECIMAL(18,2)) AS DECIMAL(18,2))
          AS net_benefit
 FROM g"""
+
+
+def score_threshold_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and flag rate of the batch score at every threshold, for tuning cutoffs."""
+    return evaluate.score_threshold_metrics(scored_rows(spark, root))
+
+
+SCORE_THRESHOLD_METRICS_SQL = _S + """,
+g AS (SELECT risk_score AS threshold, count(*) FILTER (WHERE is_fraud) AS pos,
+             count(*) FILTER (WHERE NOT is_fraud) AS neg FROM scored GROUP BY risk_score),
+c AS (SELECT threshold,
+             sum(pos) OVER (ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+             sum(neg) OVER (ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+             sum(pos) OVER () AS p, sum(neg) OVER () AS n FROM g)
+SELECT CAST(threshold AS INTEGER) AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CAST(p - tp AS BIGINT) AS fn, CAST(n - fp AS BIGINT) AS tn,
+       CAST(tp AS DOUBLE) / nullif(tp + fp, 0) AS precision, CAST(tp AS DOUBLE) / nullif(p, 0) AS recall,
+       CAST(tp + fp AS DOUBLE) / nullif(p + n, 0) AS flag_rate
+FROM c"""
