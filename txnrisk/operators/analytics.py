@@ -286,3 +286,10 @@ def merchant_distinct_cards_approx(txns: DataFrame, rsd: float = 0.02) -> DataFr
             .groupBy("merchant_id", utc_date("timestamp").alias("txn_date"))
             .agg(F.count(F.lit(1)).alias("n_txns"),
                  F.approx_count_distinct("card_id", rsd).alias("approx_cards")))
+
+
+def fraud_rate_by_hour(enriched: DataFrame) -> DataFrame:
+    """Counts, rate, lift and fraud losses per UTC hour of day (null for rows without a time)."""
+    groups = enriched.groupBy(utc_hour("timestamp").alias("hour")).agg(*_fraud_counts(), _fraud_amount())
+    return _rate_and_lift(groups, Window.partitionBy()).select(
+        "hour", "n_txns", "n_fraud", "fraud_rate", "lift", "fraud_amount")

@@ -19,6 +19,11 @@ def fraud_rate_by_dims(spark: SparkSession, root: str) -> DataFrame:
     return analytics.fraud_rate_by(core.labelled(spark, root))
 
 
+def fraud_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rate and lift by UTC hour of day: when in the day fraud concentrates."""
+    return analytics.fraud_rate_by_hour(core.labelled(spark, root))
+
+
 def device_channel_risk(spark: SparkSession, root: str) -> DataFrame:
     """Fraud rate and lift by device type, OS and browser (rows with sessions) and by channel, to
     decide where to step up authentication.
@@ -108,6 +113,17 @@ SELECT merchant_category, n_txns, n_fraud, {_RATE} AS fraud_rate,
        fraud_amount
 FROM g"""
 
+FRAUD_RATE_BY_HOUR_SQL = "WITH " + expected_sql.LABELLED + f""",
+g AS (
+  SELECT CAST(hour(timezone('UTC', "timestamp")) AS INTEGER) AS hour, count(*) AS n_txns,
+         count(*) FILTER (WHERE is_fraud) AS n_fraud,
+         CAST(coalesce(sum(amount) FILTER (WHERE is_fraud), 0) AS DECIMAL(18,2)) AS fraud_amount
+  FROM labelled GROUP BY 1)
+SELECT hour, n_txns, n_fraud, {_RATE} AS fraud_rate,
+       ({_RATE}) / nullif(CAST(sum(n_fraud) OVER () AS DOUBLE) / sum(n_txns) OVER (), 0) AS lift,
+       fraud_amount
+FROM g"""
+
 FRAUD_RATE_BY_DIMS_SQL = "WITH " + expected_sql.LABELLED + f""",
 long AS (
   SELECT 'merchant_category' AS dimension, merchant_category AS value, is_fraud, amount FROM labelled
