@@ -52,10 +52,11 @@ def card_history(enriched: DataFrame, windows: dict[str, int] | None = None,
     Columns named in ``carry`` pass through with each row, which saves joining
     the features back to the rows they came from.
 
-    Returns txn_id with: count_w / sum_w per trailing window, seconds_since_prev,
-    n_merchants_10m, n_categories_10m, min_amount_10m, max_amount_10m,
-    prior_n / prior_mean / prior_std (prior non-null amounts), prior_rows,
-    time_block and prior_block_rows (prior rows in the same 6-hour UTC block).
+    Returns txn_id and card_id with: count_w / sum_w per trailing window,
+    seconds_since_prev, n_merchants_10m, n_categories_10m, min_amount_10m,
+    max_amount_10m, prior_n / prior_mean / prior_std (prior non-null amounts),
+    prior_rows, time_block and prior_block_rows (prior rows in the same 6-hour
+    UTC block), plus ts (epoch seconds), amount and the carried columns.
     """
     windows = dict(WINDOWS if windows is None else windows)
     carry = [c for c in carry if c not in ("txn_id", "card_id", "amount")]
@@ -99,8 +100,10 @@ def card_history(enriched: DataFrame, windows: dict[str, int] | None = None,
         "txn_id", "card_id", "pb", "kind", "ts", "block", "amount", *carry,
         F.sum(F.when(is_row, 1).otherwise(0)).over(running).alias("run_n"),
         F.sum(F.when(is_row, F.col("amount"))).over(running).alias("run_amt"),
-        own(F.size(F.collect_set(F.when(is_row, F.col("merchant_id"))).over(recent))).alias("n_merchants_10m"),
-        own(F.size(F.collect_set(F.when(is_row, F.col("merchant_category"))).over(recent))).alias("n_categories_10m"),
+        own(F.size(F.collect_set(F.when(is_row, F.col("merchant_id"))).over(recent)))
+        .alias("n_merchants_10m"),
+        own(F.size(F.collect_set(F.when(is_row, F.col("merchant_category"))).over(recent)))
+        .alias("n_categories_10m"),
         own(F.min(F.when(is_row, F.col("amount"))).over(recent)).alias("min_amount_10m"),
         own(F.max(F.when(is_row, F.col("amount"))).over(recent)).alias("max_amount_10m"),
         own(F.count(own(F.lit(1))).over(prior)).alias("in_rows"),
