@@ -1,17 +1,17 @@
 """Removal of passages that already occur in an earlier document.
 
 Windows of ``width`` consecutive words are compared over the whole corpus.
-Runs of windows that share a minimiser (the least hash of ``seed_words``
-consecutive words inside the window) travel as one packed string to the
-minimiser's bucket, so that a word is shuffled about three times instead of
-``width`` times. Equal windows have equal minimisers, so each bucket sorts its
+Runs of windows that share a minimiser (the least hashed word inside the window)
+travel as one packed string to the minimiser's bucket, so that a word is
+shuffled two to three times instead of ``width`` times. Equal windows have equal minimisers, so each bucket sorts its
 windows and finds the first and last document of each one exactly (windows are
 told apart by 128 bits of hash).
 
 Skew: equal packed strings are merged before the shuffle, so a passage copied
-into a third of all documents costs one row for each task. Word runs that occur
-in very many places are used as minimisers only where a window has no other, so
-a frequent line does not draw its surroundings into one bucket. The way back
+into a third of all documents costs one row for each task. Words that occur in
+very many places are no minimisers, so a frequent line does not draw its
+surroundings into one bucket; a window of such words alone takes the least hash
+of ``seed_words`` consecutive ones. The way back
 from windows to documents is a join on the packed string's hash, whose hot keys
 Spark can split.
 """
@@ -37,25 +37,28 @@ BUCKET_ROWS = 60_000
 NEVER = np.iinfo(np.int64).max
 
 
-def _seeds(words: Words, seed_words: int) -> np.ndarray:
-    at = np.arange(max(len(words.start) - seed_words + 1, 0))
-    return words.spans(at, at + seed_words, 2)
+def _least(order: np.ndarray, need: int) -> np.ndarray:
+    """The least of each ``need`` neighbours."""
+    reach = 1
+    while reach < need:  # doubling
+        step = min(reach, need - reach)
+        order = np.minimum(order[:max(len(order) - step, 0)], order[step:])
+        reach += step
+    return order
 
 
 def _runs(words: Words, width: int, seed_words: int, heavy: np.ndarray):
     """Runs of windows with one minimiser: first word, word after the last, minimiser, text."""
-    order = _seeds(words, seed_words)
-    order = (order >> np.uint64(1)) | (heavy[slot(order)].astype(np.uint64) << np.uint64(63))
-    reach, need = 1, width - seed_words + 1
-    while reach < need:  # least of `reach` neighbours, doubling
-        step = min(reach, need - reach)
-        order = np.minimum(order[:len(order) - step], order[step:])
-        reach += step
+    word = words.hashes(2)
+    least = _least((word >> np.uint64(1)) | (heavy[slot(word)].astype(np.uint64) << np.uint64(63)), width)
+    seed = np.arange(max(len(word) - seed_words + 1, 0))
+    phrase = _least(words.spans(seed, seed + seed_words, 2) | np.uint64(1 << 63), width - seed_words + 1)
+    order = np.where(least >> np.uint64(63) == 0, least, phrase)
     at, text = words.windows(width)
     if not len(at):
         none = np.zeros(0, np.int64)
         return none, none, none.astype(np.uint64), none
-    least = order[at]
+    least = order[at] >> np.uint64(32)
     new = np.ones(len(at), bool)
     new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
     begin = np.flatnonzero(new)
@@ -88,13 +91,12 @@ def _pack(width: int, seed_words: int, heavy: np.ndarray):
                 continue
             doc = batch.column("doc_id").to_numpy()[text]
             order, new = _groups(words.spans(begin, end, 0), words.spans(begin, end, 1))
-            one = order[new]
+            one, first = order[new], np.minimum.reduceat(doc[order], new)
             raw = words.data.tobytes()
             packed = [raw[a:b] for a, b in zip(words.start[begin[one]].tolist(), words.end[end[one] - 1].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [_signed(bucket[one]), pa.array(packed, pa.binary()),
-                 pa.array(np.minimum.reduceat(doc[order], new)), pa.array(np.maximum.reduceat(doc[order], new))],
-                ["bucket", "words", "first_doc", "last_doc"])
+                [pa.array(bucket[one].astype(np.uint32).view(np.int32)), pa.array(packed, pa.binary()), pa.array(first),
+                 pa.array(np.maximum.reduceat(doc[order], new) - first)], ["bucket", "words", "first_doc", "later"])
     return pack
 
 
@@ -126,8 +128,9 @@ def _repeated(width: int):
             words = Words(batch.column("words").view(pa.string()))
             at, row = words.windows(width)
             order, new = _groups(words.spans(at, at + width, 0), words.spans(at, at + width, 1))
-            first = np.minimum.reduceat(batch.column("first_doc").to_numpy()[row][order], new)
-            last = np.maximum.reduceat(batch.column("last_doc").to_numpy()[row][order], new)
+            first_doc = batch.column("first_doc").to_numpy()
+            first = np.minimum.reduceat(first_doc[row][order], new)
+            last = np.maximum.reduceat((first_doc + batch.column("later").to_numpy())[row][order], new)
             size = np.diff(np.append(new, len(order)))
             back = np.empty(len(order), np.int64)
             back[order] = np.repeat(np.where(first < last, first, NEVER), size)
@@ -192,13 +195,11 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, seed_words: int =
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
 
-    def seeds(batch):
-        return np.concatenate([np.zeros(0, np.uint64),
-                               *(_seeds(Words(p.column("text")), seed_words) for p in pieces(batch))])
+    def single(batch):
+        return np.concatenate([np.zeros(0, np.uint64), *(Words(p.column("text")).hashes(2) for p in pieces(batch))])
 
-    heavy = heavy_slots(docs.select("text"), seeds, 4)
-    packed = docs.mapInArrow(_pack(width, seed_words, heavy),
-                             "bucket long, words binary, first_doc long, last_doc long")
+    heavy = heavy_slots(docs.select("text"), single, 4)
+    packed = docs.mapInArrow(_pack(width, seed_words, heavy), "bucket int, words binary, first_doc long, later long")
     repeated = staged(packed.repartition("bucket").sortWithinPartitions("bucket")
                       .mapInArrow(_repeated(width), "high long, low long, first_docs array<long>"), "repeats")
     places = docs.mapInArrow(_places(width, seed_words, heavy), "high long, low long, doc_id long, begin int")
