@@ -7,7 +7,7 @@ rest are in a hashed order of its own.
 
 1. Equal sets are one set with a number of copies from here on.
 2. Sets that share a prefix token under the first order, and that neither their
-   sizes nor their counts of tokens in 64 bins keep apart, belong to one block.
+   sizes nor their counts of tokens in hashed bins keep apart, belong to one block.
    Sets that are made of frequent tokens almost wholly meet at those tokens.
 3. In a block, pairs must share prefix tokens under every order; those left are
    verified by their exact overlap.
@@ -34,6 +34,7 @@ from .words import Words, mix, pieces, ragged
 SHINGLE_WORDS = 4
 PERCENT = 85
 ORDERS = 3
+#: The least number of bins that the tokens of a set are counted into.
 BINS = 64
 HEAVY_BITS = 20
 #: Shingles in a chunk of a block.
@@ -71,6 +72,11 @@ def prefixes(token: np.ndarray, sizes: np.ndarray, heavy: np.ndarray, order: int
     return token[by[place < np.repeat(length, sizes)]], length
 
 
+def bin_counts(sizes: np.ndarray) -> np.ndarray:
+    """Into how many bins the tokens of sets are counted: a power of two, about one for eight tokens."""
+    return BINS << np.ceil(np.log2(np.maximum(sizes / (8 * BINS), 1))).astype(np.int64)
+
+
 def _sum(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of ``sizes`` values."""
     total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values, dtype=values.dtype)])
@@ -85,8 +91,11 @@ def _sets(width: int, percent: int, heavy: np.ndarray):
             first, length = prefixes(token, sizes, heavy, 0, percent)
             frequent = heavy[slot(first, HEAVY_BITS)]
             owner = np.repeat(np.arange(len(sizes)), length)
-            bins = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * BINS + (token % np.uint64(BINS)).astype(np.int64),
-                               minlength=len(sizes) * BINS).reshape(-1, BINS)
+            bins = bin_counts(sizes)
+            total = np.bincount(np.repeat(np.cumsum(bins) - bins, sizes)
+                                + (token % np.repeat(bins, sizes).astype(np.uint64)).astype(np.int64),
+                                minlength=int(bins.sum()))
+            raw, ends = np.minimum(total, 255).astype(np.uint8).tobytes(), np.cumsum(bins).tolist()
             signed = first.view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes.astype(np.int64)),
@@ -94,7 +103,7 @@ def _sets(width: int, percent: int, heavy: np.ndarray):
                  pa.array(_sum(mix(token ^ np.uint64(0xA5A5A5A5A5A5A5A5)), sizes).view(np.int64)),
                  ragged(signed[~frequent], np.bincount(owner[~frequent], minlength=len(sizes))),
                  ragged(signed[frequent], np.bincount(owner[frequent], minlength=len(sizes))),
-                 pa.array([r.tobytes() for r in np.minimum(bins, 255).astype(np.uint8)], pa.binary())],
+                 pa.array([raw[a:b] for a, b in zip([0, *ends], ends)], pa.binary())],
                 ["doc_id", "n_shingles", "high", "low", "rare", "frequent", "bins"])
     return build
 
@@ -124,27 +133,38 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows.filter(pa.array(same[:-1] | same[1:])).combine_chunks().to_batches()
 
 
+def _apart(bins: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Least number of tokens that only one set of each pair has, from their bins."""
+    size = np.array([len(x) for x in bins])
+    level, least = np.minimum(size[a], size[b]), np.zeros(len(a), np.int64)
+    for width in np.unique(level):
+        rows = np.flatnonzero((size == width) | (size == 2 * width))
+        place = np.zeros(len(size), np.int64)
+        place[rows] = np.arange(len(rows))
+        folded = np.stack([np.frombuffer(bins[r], np.uint8).reshape(-1, width).astype(np.int16).sum(axis=0)
+                           for r in rows]).astype(np.int16)
+        pairs = np.flatnonzero(level == width)
+        for part in np.array_split(pairs, len(pairs) * int(width) // (1 << 22) + 1):
+            least[part] = np.abs(folded[place[a[part]]] - folded[place[b[part]]]).sum(axis=1)
+    return least
+
+
 def _possible(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs of sets with a common token that sizes and bins do not keep apart."""
         for rows in _whole_tokens(batches):
             token, doc, n = (rows[c].to_numpy() for c in ("token", "doc_id", "n_shingles"))
-            bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-            found = []
+            found = [np.zeros((2, 0), np.int64)]
             for step in range(1, len(token)):
                 a = np.flatnonzero(token[step:] == token[:-step])
                 if not len(a):
                     break
                 b = a + step
-                near = 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
-                a, b = a[near], b[near]
-                total = n[a] + n[b]
-                apart = np.abs(bins[a] - bins[b]).sum(axis=1)
-                near = apart <= total - 2 * -(-percent * total // (100 + percent))
-                found.append(np.stack([doc[a[near]], doc[b[near]]]))
-            pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
-            pairs = np.unique(pairs, axis=1) if pairs.size else pairs
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+                found.append(np.stack([a, b])[:, 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])])
+            a, b = np.concatenate(found, axis=1)
+            total = n[a] + n[b]
+            near = _apart(rows["bins"].to_pylist(), a, b) <= total - 2 * -(-percent * total // (100 + percent))
+            yield pa.RecordBatch.from_arrays([pa.array(doc[a[near]]), pa.array(doc[b[near]])], ["a", "b"])
     return compare
 
 
