@@ -29,7 +29,7 @@ from .words import pieces
 
 SIZES = (1024, 512, 256, 128)
 STEP_SEQUENCES = 8
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,"
           " context_size int, step_group long")
 
@@ -91,7 +91,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sizes: tuple[int, ...]
     its ids as little-endian unsigned 32 bits), doc_tokens, sequence_id, offset
     in the sequence, context_size and step_group. A sequence holds
     ``context_size`` ids and needs no padding, but for at most one each time
-    that a task has packed about 16 MB of text.
+    that a task has packed about 4 MB of text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from .words import _base, _powers, mix, text_buffers
 
 #: Parts whose ids a Python worker keeps; with more it starts anew.
-KEPT_PARTS = 400_000
+KEPT_PARTS = 250_000
 END_OF_TEXT = 0
 
 
