@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from ..session import work_path
 
@@ -41,3 +42,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def schema_with(df: DataFrame, **added: DataType) -> StructType:
+    """The schema of ``df`` with more columns behind its own."""
+    return StructType([*df.schema.fields, *(StructField(name, kind) for name, kind in added.items())])

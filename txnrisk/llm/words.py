@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays over an Arrow column's bytes.
 
 A word is a run of bytes other than ASCII white space (space, tab to carriage
-return). Hashes are 64 bits; callers that need identity combine two seeds.
+return), or other than the bytes that a caller names. Hashes are 64 bits; callers that need identity combine two seeds.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 4 << 20
+#: Of each byte, whether it is white space, and whether it is none of a to z (either case) and characters beyond ASCII.
+SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+NO_LETTER = ~np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 _tables: dict[int, np.ndarray] = {}
 
 
@@ -62,12 +65,12 @@ def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = PIECE_BYTES
 class Words:
     """Words of a text column: byte ranges, texts' ranges of words, and hashes."""
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE):
         ends, data = text_buffers(column)
         if lower:
             data = np.where((data >= 65) & (data <= 90), data | 32, data)
         self.data = data
-        gap = (data == 32) | ((data >= 9) & (data <= 13))
+        gap = gaps[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[ends] = True
         inside = ~gap
