@@ -34,7 +34,34 @@ def test_refresh_rerun_changes_nothing(spark, data_dir, tmp_path):
     publish.daily_refresh(spark, root, lake, "2026-03-02").collect()
     second = spark.read.parquet(f"{lake}/enriched_transactions").collect()
     assert sorted(map(repr, first)) == sorted(map(repr, second))
-    dates = {r["txn_date"] for r in first}
+    dates = {r["txn_date"] for r in first if r["txn_date"]}
     assert max(dates).isoformat() == "2026-03-02"
     days = spark.read.parquet(f"{lake}/enriched_transactions").filter(F.col("txn_date") == "2026-03-02")
     assert days.count() > 0
+
+
+def test_refreshed_days_equal_a_table_from_scratch(spark, data_dir, tmp_path):
+    """Three made-up days: a re-send across midnight, a row without a time, and a day without arrivals."""
+    source, root, lake = os.path.join(data_dir, "sf0.001"), str(tmp_path / "raw"), str(tmp_path / "lake")
+    for name in ("customer_profiles", "merchant_directory", "device_fingerprints"):
+        spark.read.parquet(f"{source}/{name}.parquet").limit(50).write.parquet(f"{root}/{name}.parquet")
+    schema = spark.read.parquet(f"{source}/card_transactions.parquet").schema
+    sends = [(f"TXN-{d}{i:03d}", f"2026-03-0{d} 10:{i // 60:02d}:{i % 60:02d}", 10.0 + i) for d in (1, 2) for i in range(100)]
+    sends += [("TXN-1005", "2026-03-02 09:00:00", 77.0), ("TXN-9999", None, 5.0)]
+    rows = spark.createDataFrame(sends, "txn_id string, at string, amount double").selectExpr(
+        "txn_id", "timestamp_seconds(unix_seconds(to_timestamp(at))) AS timestamp", "'CARD-0000000001' AS card_id",
+        "'MERCH-100001' AS merchant_id", "amount", "'USD' AS currency", "'retail' AS merchant_category", "'US' AS country",
+        "'online' AS channel", "false AS is_international")
+    spark.createDataFrame(rows.collect(), schema).write.parquet(f"{root}/card_transactions.parquet")
+    reports = spark.read.parquet(f"{source}/fraud_reports.parquet").schema
+    made = [("FR-1", "TXN-1001", "2026-03-01T12:00:00", "customer", "card_not_present", 11.0, "confirmed_fraud"),
+            ("FR-2", "TXN-2001", "2026-03-02T12:00:00", "customer", "card_not_present", 11.0, "confirmed_fraud"),
+            ("FR-3", "TXN-1002", "2026-03-02T13:00:00", "bank", "counterfeit", 12.0, "confirmed_fraud")]
+    spark.createDataFrame(made, reports).write.parquet(f"{root}/fraud_reports.parquet")
+    for day in ("2026-03-01", "2026-03-02", "2026-03-03"):
+        steps = [r["step"] for r in publish.daily_refresh(spark, root, lake, day).collect()]
+        assert "rewrite:enriched_transactions" in steps, steps
+    columns = ["txn_id", "timestamp", "amount", "txn_date", "is_fraud", "n_reports"]
+    got = spark.read.parquet(f"{lake}/enriched_transactions").select(columns).collect()
+    assert len(got) == 201 and sorted(map(repr, got)) == sorted(map(repr, core.enriched(spark, root).select(columns).collect()))
+    assert spark.read.parquet(f"{lake}/customer_behavior").count() == 1

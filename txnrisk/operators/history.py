@@ -203,7 +203,9 @@ def deviation_columns() -> dict[str, Column]:
         "prior_std": F.col("prior_std"),
         "amount_to_prior_mean": F.try_divide(amount, F.col("prior_mean")),
         "amount_zscore": z,
-        "amount_to_monthly_spend": F.try_divide(amount, F.col("avg_monthly_spend").cast("double")),
+        # Rows without a timestamp have no history, and no deviation either.
+        "amount_to_monthly_spend": F.when(
+            F.col("prior_n").isNotNull(), F.try_divide(amount, F.col("avg_monthly_spend").cast("double"))),
     }
 
 
@@ -235,7 +237,7 @@ def unusual_category(enriched: DataFrame) -> DataFrame:
     cat = F.lower(F.trim("merchant_category"))
     typical = F.transform("typical_categories", lambda x: F.lower(F.trim(x)))
     no_profile = F.col("customer_id").isNull()
-    unusual = F.when(~no_profile & cat.isNotNull() & F.col("typical_categories").isNotNull(),
+    unusual = F.when(F.col("timestamp").isNotNull() & ~no_profile & cat.isNotNull() & F.col("typical_categories").isNotNull(),
                      ~F.coalesce(F.array_contains(typical, cat), F.lit(False)))
     firsts = category_firsts(enriched)
     e = enriched.withColumn("cat", cat)

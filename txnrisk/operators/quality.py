@@ -65,8 +65,8 @@ def quality_report(*gates: DataFrame) -> DataFrame:
     per_check = rows.groupBy("check").agg(
         F.count(F.lit(1)).alias("n_batches"),
         F.count_if(~F.col("passed")).alias("n_failed_batches"))
-    total = per_check.groupBy().agg(F.lit("all").alias("check"), F.sum("n_batches").alias("n_batches"),
-                                    F.sum("n_failed_batches").alias("n_failed_batches"))
+    total = per_check.groupBy().agg(F.lit("all").alias("check"), F.coalesce(F.sum("n_batches"), F.lit(0)).alias("n_batches"),
+                                    F.coalesce(F.sum("n_failed_batches"), F.lit(0)).alias("n_failed_batches"))
     out = per_check.unionByName(total)
     return out.select("check", F.col("n_batches").cast("long"),
                       F.col("n_failed_batches").cast("long"),

@@ -96,7 +96,8 @@ def build_feature_table(enriched: DataFrame, keep: tuple[str, ...] = ()) -> Data
         "ip_country_mismatch": F.when(F.col("session_count") > 0,
                                       F.col("ip_country") != F.col("country"))})
         .join(timed, "txn_id", "left").join(unusual, "txn_id", "left").join(trust, "txn_id", "left"))
-    spend = F.try_divide(F.col("amount").cast("double"), F.col("avg_monthly_spend").cast("double"))
+    spend = F.when(F.col("timestamp").isNotNull(), F.try_divide(
+        F.col("amount").cast("double"), F.col("avg_monthly_spend").cast("double")))
     out = (out.drop("any_vpn", "all_known")
            .withColumnsRenamed({"trust_any_vpn": "any_vpn", "trust_all_known": "all_known"}))
     return out.withColumn("amount_to_monthly_spend", spend).select(*FEATURE_COLUMNS, *keep)
@@ -167,8 +168,7 @@ SELECT txn_id, n AS prior_n, prior_mean, prior_std,
        CAST(amount AS DOUBLE) / nullif(CAST(avg_monthly_spend AS DOUBLE), 0) AS amount_to_monthly_spend
 FROM m
 UNION ALL
-SELECT txn_id, NULL, NULL, NULL, NULL, NULL,
-       CAST(amount AS DOUBLE) / nullif(CAST(avg_monthly_spend AS DOUBLE), 0)
+SELECT txn_id, NULL, NULL, NULL, NULL, NULL, NULL
 FROM e WHERE "timestamp" IS NULL"""
 
 ATYPICAL_TIME_SQL = _HIST + f""",
@@ -193,7 +193,7 @@ f AS (SELECT card_id, merchant_category,
       FROM e WHERE "timestamp" IS NOT NULL AND merchant_category IS NOT NULL
       GROUP BY card_id, merchant_category)
 SELECT e.txn_id,
-       CASE WHEN e.customer_id IS NOT NULL AND e.merchant_category IS NOT NULL
+       CASE WHEN e."timestamp" IS NOT NULL AND e.customer_id IS NOT NULL AND e.merchant_category IS NOT NULL
                  AND e.typical_categories IS NOT NULL
             THEN NOT coalesce(list_contains(list_transform(e.typical_categories, lambda c: lower(trim(c))),
                                             e.merchant_category), false) END AS unusual_category,

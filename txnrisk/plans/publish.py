@@ -2,14 +2,15 @@
 
 ``publish_analytics`` writes the three analytics tables. ``daily_refresh``
 runs one day's batch: quality gates on the day's arrivals, then (only when
-every gate passes) the fact-table partitions the day touches — the day itself
-and every older date whose labels the day's reports change — are rewritten
-with dynamic partition overwrite, and the aggregate tables are replaced. A
+every gate passes) the fact-table partitions that the day touches are rewritten
+with dynamic partition overwrite, and the other tables are replaced. A
 rerun of the same day rewrites the same partitions with the same rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -61,49 +62,82 @@ def publish_analytics(spark: SparkSession, root: str, out: str | None = None) ->
     return _summary(spark, out, ["labelled_features", "merchant_scorecards", "customer_behavior"])
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def _on_dates(df: DataFrame, dates: DataFrame) -> DataFrame:
+    return df.join(dates, df["txn_date"].eqNullSafe(dates["txn_date"]), "left_semi")
+
+
 def daily_refresh(spark: SparkSession, root: str, lake_out: str, day: str) -> DataFrame:
     """Refresh the analytics zone with one day's arrivals; returns what was done.
 
     Arrivals of ``day`` are the transactions dated that day and the reports
-    filed that day. Everything known by the end of the day is used.
+    filed that day. Everything known by the end of the day is used; rows
+    without a timestamp count as known. The first refresh fills the fact table
+    with all dates so far. Later ones rewrite the day itself, the dates from
+    which its re-sends take a transaction away, and the dates whose labels its
+    reports change; only transactions of those dates are cleaned and joined.
+    Features, merchant scorecards and scores, and card baselines up to the end
+    of the day are then replaced. A day without arrivals passes its gates.
     """
     lake = Lake(spark, root)
     d = F.to_date(F.lit(day))
     end = F.timestamp_seconds((F.unix_date(d) + 1).cast("long") * 86400)
-    txns = lake.card_transactions.filter(F.col("timestamp") < end)
-    reports_raw = lake.fraud_reports
-    std_reports = clean.standardize_reports(reports_raw)
+    txns = lake.card_transactions.filter((F.col("timestamp") < end) | F.col("timestamp").isNull())
+    std_reports = clean.standardize_reports(lake.fraud_reports)
     known_reports = std_reports.filter(F.col("filed_at") < end)
+    known_ids = known_reports.select(F.col("report_id").alias("_rid")).distinct()
+    reports_raw = lake.fraud_reports
+    reports_raw = reports_raw.join(known_ids, F.trim(reports_raw["report_id"]) == F.col("_rid"), "left_semi")
+    sent = txns.select(F.trim("txn_id").alias("_id"), utc_date("timestamp").alias("txn_date"))
+
+    def facts(dates: DataFrame | None) -> DataFrame:
+        """Fact rows of the dates, from all sends of the transactions that ever had one of them."""
+        rows = txns
+        if dates is not None:
+            ids = _on_dates(sent, dates).select("_id").distinct()
+            rows = txns.join(ids, F.trim(txns["txn_id"]) == F.col("_id"), "left_semi")
+        out = enrich.enrich_transactions(rows, lake.device_fingerprints, reports_raw, lake.merchant_directory,
+                                         lake.customer_profiles)
+        return out if dates is None else _on_dates(out, dates)
+
+    today = spark.range(1).select(d.alias("txn_date"))
     day_txns = txns.filter(utc_date("timestamp") == d)
-    day_reports = std_reports.filter(utc_date("filed_at") == d)
-
-    enriched_all = enrich.enrich_transactions(
-        txns, lake.device_fingerprints,
-        reports_raw.join(known_reports.select(F.col("report_id").alias("_rid")).distinct(),
-                         F.trim(reports_raw["report_id"]) == F.col("_rid"), "left_semi"),
-        lake.merchant_directory, lake.customer_profiles)
-    gates = [quality.gate_amounts(day_txns), quality.gate_resolutions(day_reports),
-             quality.gate_fraud_rate(enriched_all.filter(F.col("txn_date") == d)),
-             quality.gate_duplicate_ids(day_txns)]
-    report = quality.quality_report(*gates)
-    rows = [("gate:" + r["check"], int(r["n_batches"]), int(r["n_failed_batches"]))
-            for r in report.collect()]
-    passed = all(n_failed == 0 for name, _, n_failed in rows if name == "gate:all")
-    actions = [(name, n_batches, n_failed) for name, n_batches, n_failed in rows]
-    if passed:
-        relabel = quality.late_report_relabel(clean.clean_transactions(txns), known_reports, day)
-        dates = relabel.select("txn_date").union(
-            spark.range(1).select(d.alias("txn_date"))).distinct()
-        touched = enriched_all.join(dates, enriched_all["txn_date"].eqNullSafe(dates["txn_date"]),
-                                    "left_semi")
-        _write(touched, f"{lake_out}/enriched_transactions", ("txn_date",), dynamic=True)
-        e = spark.read.parquet(f"{lake_out}/enriched_transactions")
-        _write(analytics.merchant_scorecard(e, lake.merchant_directory), f"{lake_out}/merchant_scorecards")
-        _write(analytics.customer_baselines(e), f"{lake_out}/customer_behavior")
-        n_dates = dates.count()
-        actions.append(("rewrite:enriched_transactions", n_dates, 0))
-        actions.append(("replace:merchant_scorecards", 1, 0))
-        actions.append(("replace:customer_behavior", 1, 0))
-    else:
+    report = quality.quality_report(
+        quality.gate_amounts(day_txns), quality.gate_resolutions(std_reports.filter(utc_date("filed_at") == d)),
+        quality.gate_fraud_rate(facts(today)), quality.gate_duplicate_ids(day_txns))
+    actions = [("gate:" + r["check"], int(r["n_batches"]), int(r["n_failed_batches"])) for r in report.collect()]
+    if any(n_failed for _, _, n_failed in actions):
         actions.append(("blocked:publishing", 0, 0))
+        return spark.createDataFrame(actions, "step string, n_items long, n_failed long")
+
+    target, dates = f"{lake_out}/enriched_transactions", None
+    if _exists(spark, target):
+        resent = sent.join(sent.filter(F.col("txn_date") == d).select("_id").distinct(), "_id", "left_semi")
+        relabel = quality.late_report_relabel(clean.clean_transactions(txns), known_reports, day)
+        dates = core.materialize(spark, resent.select("txn_date").union(relabel.select("txn_date")).union(today).union(
+            spark.range(1).select(F.lit(None).cast("date"))).distinct(), "refresh-dates")
+        touched = core.materialize(spark, facts(dates), "refresh-rows")
+        emptied = _on_dates(spark.read.parquet(target).select("txn_date").distinct(), dates).exceptAll(
+            touched.select("txn_date").distinct())
+        if emptied.isEmpty():
+            _write(touched, target, ("txn_date",), dynamic=True)
+        else:  # overwriting by date cannot remove a date that lost all its rows
+            dates = None
+    if dates is None:
+        _write(facts(None), target, ("txn_date",))
+    e = spark.read.schema(facts(None).schema).parquet(target)
+    scorecard = analytics.merchant_scorecard(e, lake.merchant_directory)
+    as_of = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat() + "T00:00:00Z"
+    _write(features.build_feature_table(e), f"{lake_out}/labelled_features", ("txn_date",))
+    _write(scorecard, f"{lake_out}/merchant_scorecards")
+    _write(analytics.rescore_merchants(scorecard), f"{lake_out}/merchant_scores")
+    _write(analytics.customer_baselines(e, as_of), f"{lake_out}/customer_behavior")
+    n_dates = (e.select("txn_date").distinct() if dates is None else dates).count()
+    actions.append(("rewrite:enriched_transactions", n_dates, 0))
+    actions += [(f"replace:{name}", 1, 0) for name in (
+        "labelled_features", "merchant_scorecards", "merchant_scores", "customer_behavior")]
     return spark.createDataFrame(actions, "step string, n_items long, n_failed long")
