@@ -80,7 +80,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
                         *(_possible(row["n"], row["slots"]) for row in found))  # one for each number of words
     if sum(r["windows"] for r in found) <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
-    hit = (words.select("doc_id", possible.alias("possible")).select("doc_id", F.inline("possible"))
+    # Without "outer", Spark would test the array for being empty before the words are split, and split them anew
+    # for every window.
+    hit = (words.select("doc_id", possible.alias("possible")).select("doc_id", F.inline_outer("possible"))
            .join(windows.select("window", "n", "items"), ["window", "n"])
            .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("at", "n"))).alias("places"),
                                   F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
