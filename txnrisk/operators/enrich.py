@@ -102,8 +102,15 @@ def join_merchants(txns: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def join_customers(txns: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the cardholder's profile; ``profiles`` is raw customer_profiles."""
-    p = profiles_by_card(profiles).select("card_key", *CUSTOMER_COLUMNS)
+    """Add the cardholder's profile; ``profiles`` is raw customer_profiles.
+
+    The reduced profiles are written first. Adaptive execution splits a hot
+    card's rows over several tasks only if the other side comes straight from
+    its own shuffle, not from an aggregation behind it.
+    """
+    from ..plans.core import materialize
+
+    p = materialize(profiles.sparkSession, profiles_by_card(profiles).select("card_key", *CUSTOMER_COLUMNS), "profiles")
     return (txns.join(p, txns["card_id"] == p["card_key"], "left").drop("card_key"))
 
 

@@ -21,13 +21,17 @@ def rule_flags(features: DataFrame, factor: int = 3, limit: int = 5) -> DataFram
     })
 
 
-def score_transactions(flagged: DataFrame) -> DataFrame:
-    """Alert record per row: risk score, sorted triggered rules, recommended action."""
+def with_scores(flagged: DataFrame) -> DataFrame:
+    """``flagged`` plus its sorted triggered rules, risk score and recommended action."""
     trig = rules.triggered({n: F.col(n) for n in sorted(rules.RULE_WEIGHTS)})
-    scored = flagged.select("txn_id", "card_id", trig.alias("triggered_rules"))
     out = rules.score_columns(F.col("triggered_rules"))
-    return scored.select("txn_id", "card_id", out["risk_score"].alias("risk_score"),
-                         "triggered_rules", out["recommended_action"].alias("recommended_action"))
+    return flagged.withColumn("triggered_rules", trig).withColumns(
+        {c: out[c] for c in ("risk_score", "recommended_action")})
+
+
+def score_transactions(flagged: DataFrame) -> DataFrame:
+    """Alert record per row: risk score, sorted triggered rules, recommended action."""
+    return with_scores(flagged).select("txn_id", "card_id", "risk_score", "triggered_rules", "recommended_action")
 
 
 def legacy_rule_flags(features: DataFrame, max_amount: float, blacklist: Iterable[str],

@@ -21,6 +21,11 @@ def transactions(spark: SparkSession, root: str) -> DataFrame:
     return clean.clean_transactions(Lake(spark, root).card_transactions)
 
 
+def transaction_table(spark: SparkSession, root: str) -> DataFrame:
+    """The de-duplicated transactions written once, for jobs that read them several times."""
+    return materialize(spark, transactions(spark, root), "transactions")
+
+
 def labelled(spark: SparkSession, root: str) -> DataFrame:
     """Transactions with fraud labels only: enough for rate reports by transaction fields."""
     lake = Lake(spark, root)
@@ -35,10 +40,12 @@ def materialize(spark: SparkSession, df: DataFrame, name: str,
     Without ``path`` the table goes to a fresh folder under the shared
     checkpoint folder: this cuts the lineage of an expensive intermediate that
     several branches of a job read, so it is computed once; re-reads prune
-    columns and filters. With ``path`` the table there is replaced.
+    columns and filters. That folder is deleted when the Spark application
+    ends. With ``path`` the table there is replaced and stays.
     """
     from ..session import work_path
 
+    temporary = path is None
     path = path or work_path(spark, name)
     if partition_by:
         # Cluster rows by partition value so each folder gets few files; adaptive
@@ -48,6 +55,9 @@ def materialize(spark: SparkSession, df: DataFrame, name: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if temporary:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

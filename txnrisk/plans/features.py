@@ -23,14 +23,14 @@ def history_rows(spark: SparkSession, root: str, carry: tuple[str, ...] = ()) ->
 
 def rolling_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Per-card count and amount over the last 10 minutes, hour and day."""
-    h = history_rows(spark, root, carry=("timestamp",))
+    h = history.history_features(core.transaction_table(spark, root), carry=("timestamp",))
     return h.select("txn_id", "card_id", "timestamp", "count_10m", "sum_10m", "count_1h",
                     "sum_1h", "count_24h", "sum_24h", "seconds_since_prev")
 
 
 def merchant_diversity(spark: SparkSession, root: str) -> DataFrame:
     """Distinct merchants and categories and the amount range per card over the last 10 minutes."""
-    h = history_rows(spark, root)
+    h = history.history_features(core.transaction_table(spark, root))
     return h.select("txn_id", "n_merchants_10m", "n_categories_10m", "min_amount_10m",
                     "max_amount_10m")
 
@@ -42,7 +42,7 @@ def amount_deviation(spark: SparkSession, root: str) -> DataFrame:
 
 def atypical_time(spark: SparkSession, root: str) -> DataFrame:
     """Whether a transaction falls in a 6-hour UTC block the card rarely uses."""
-    return history.atypical_time(history_rows(spark, root))
+    return history.atypical_time(history.history_features(core.transaction_table(spark, root)))
 
 
 def unusual_category(spark: SparkSession, root: str) -> DataFrame:
@@ -64,8 +64,9 @@ def geo_features(spark: SparkSession, root: str) -> DataFrame:
 
 def velocity_attacks(spark: SparkSession, root: str) -> DataFrame:
     """Bursts of rapid transactions on one card in which the velocity rule fires."""
+    labelled = core.materialize(spark, core.labelled(spark, root), "labelled")
     return history.velocity_attacks(history.card_history(
-        core.enriched_table(spark, root), carry=("merchant_id", "merchant_category", "is_fraud")))
+        labelled, carry=("merchant_id", "merchant_category", "is_fraud")))
 
 
 def build_feature_table(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -13,11 +13,13 @@ from . import core, expected_sql
 # Legacy engine stand-ins: the amount cap and the blacklisted countries.
 LEGACY_MAX_AMOUNT = 10000.0
 LEGACY_BLACKLIST = ("NG", "RU")
+# The only trailing window that a rule reads.
+RULE_WINDOWS = {"10m": 600}
 
 
 def rule_inputs(enriched: DataFrame) -> DataFrame:
     """The fact rows with what the rules read: count_10m and the geographic signals."""
-    hist = history.card_history(enriched).select("txn_id", "count_10m")
+    hist = history.card_history(enriched, windows=RULE_WINDOWS).select("txn_id", "count_10m")
     return enriched.withColumns({
         "is_international_calc": history.international_calc(),
         "ip_country_mismatch": F.when(F.col("session_count") > 0,
@@ -29,9 +31,7 @@ def scored_rows(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows with rule flags, triggered rules, score, action and legacy flags."""
     e = core.enriched_table(spark, root)
     flagged = scoring.rule_flags(rule_inputs(e))
-    scores = scoring.score_transactions(flagged).drop("card_id")
-    alerts = Lake(spark, root).legacy_alerts
-    return scoring.with_legacy(flagged.join(scores, "txn_id"), alerts)
+    return scoring.with_legacy(scoring.with_scores(flagged), Lake(spark, root).legacy_alerts)
 
 
 def rule_high_amount(spark: SparkSession, root: str) -> DataFrame:
@@ -43,10 +43,8 @@ def rule_high_amount(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_velocity(spark: SparkSession, root: str) -> DataFrame:
     """Real-time rule: more than five transactions on the card within ten minutes."""
-    e = core.enriched_table(spark, root)
-    hist = history.card_history(e).select("txn_id", "count_10m")
-    return e.join(hist, "txn_id", "left").select(
-        "txn_id", "card_id", rules.velocity(F.col("count_10m")).alias("velocity"))
+    rows = history.history_features(core.transaction_table(spark, root), windows=RULE_WINDOWS)
+    return rows.select("txn_id", "card_id", rules.velocity(F.col("count_10m")).alias("velocity"))
 
 
 def rule_international(spark: SparkSession, root: str) -> DataFrame:
