@@ -19,12 +19,14 @@ from .words import pieces, text_buffers
 
 SECTIONS = "array<struct<begin: long, stop: long>>"
 RULES = ("first", "most")
+#: Text bytes whose tokens and places a worker holds at a time; a longer text is held alone.
+HELD_BYTES = 1 << 20
 
 
 def line_sections(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``sections``: the character ranges of its lines, line ends included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (p for b in batches for p in pieces(b)):
+        for batch in (p for b in batches for p in pieces(b, limit=HELD_BYTES)):
             ends, data = text_buffers(batch.column("text"))
             chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             cut = np.unique(np.concatenate([ends, np.flatnonzero(data == 10) + 1]))
@@ -56,7 +58,7 @@ def attribute_tokens(docs: DataFrame, tokenizer_file: str, rule: str = "first")
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_file)
         width = encode.token_bytes()
-        for batch in (p for b in batches for p in pieces(b)):
+        for batch in (p for b in batches for p in pieces(b, limit=HELD_BYTES)):
             ends, data = text_buffers(batch.column("text"))
             chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             ids, n = encode.encode(batch.column("text"))
