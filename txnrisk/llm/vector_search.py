@@ -148,7 +148,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
                         if len(rows) >= neighbours or radius >= codes.shape[1] * 8:
                             break
                         radius = min(2 * radius + 1, codes.shape[1] * 8)  # too few within the radius: look further
-                    score = np.clip((here[rows] @ there[q]) / (norm[rows] * query_norm[q]), -1, 1)
+                    # Row by row, so that equal vectors have equal scores wherever they lie in the block.
+                    dot = (here[rows] * there[q]).sum(axis=1)
+                    score = np.clip(dot / (norm[rows] * query_norm[q]), -1, 1)
                     best = np.lexsort((ids[rows], -score))[:neighbours]
                     found += [(int(query_id), int(i), float(s)) for i, s in zip(ids[rows[best]], score[best])]
                 names = ["query_id", "vec_id", "score"]
