@@ -23,6 +23,20 @@ def test_publish_counts_match_sources(spark, data_dir, tmp_path):
     assert again == {k: v["n_rows"] for k, v in got.items()}
 
 
+def test_a_failed_gate_leaves_published_tables_alone(spark, data_dir, tmp_path, monkeypatch):
+    root, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "analytics")
+    kept = spark.createDataFrame([(1,)], "published_earlier int")
+    kept.write.parquet(f"{out}/merchant_scorecards")
+    report = {r["check"]: r["passed"] for r in publish.publish_when_passed(spark, root, out).collect()}
+    assert report["all"] is False
+    assert os.listdir(out) == ["merchant_scorecards"]
+    assert spark.read.parquet(f"{out}/merchant_scorecards").collect() == kept.collect()
+    passed = spark.createDataFrame([("all", 1, 0, True)], "check string, n_batches long, n_failed_batches long, passed boolean")
+    monkeypatch.setattr(publish.quality_jobs, "quality_report", lambda *_: passed)
+    publish.publish_when_passed(spark, root, out)
+    assert "merchant_id" in spark.read.parquet(f"{out}/merchant_scorecards").columns
+
+
 def test_refresh_rerun_changes_nothing(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.01")
     lake = str(tmp_path / "lake")

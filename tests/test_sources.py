@@ -103,6 +103,29 @@ def test_landing_is_load_once(spark, tmp_path):
         landing.land_new_files(spark, str(tmp_path / "missing"), land, fmt).collect()
 
 
+def test_landing_opens_only_new_files(spark, tmp_path):
+    """A landed file that is damaged afterwards (made up for the test) does not stop the next run."""
+    src, land = str(tmp_path / "src"), str(tmp_path / "landing")
+    header = ",".join(schemas.TRANSACTIONS.fieldNames())
+    _gz(f"{src}/card_transactions/day [1].csv.gz", header + "\r\nT1,x\r\n")
+    landing.land_new_files(spark, src, land, {"card_transactions": "csv"}).collect()
+    with open(f"{src}/card_transactions/day [1].csv.gz", "wb") as f:
+        f.write(b"no gzip data")
+    _gz(f"{src}/card_transactions/day2.csv.gz", header + "\r\nT2,x\r\n")
+    got = {r["file_name"]: (r["action"], r["n_records"]) for r in
+           landing.land_new_files(spark, src, land, {"card_transactions": "csv"}).collect()}
+    assert got == {"card_transactions/day [1].csv.gz": ("skipped", 0), "card_transactions/day2.csv.gz": ("landed", 1)}
+
+
+def test_read_zone_merges_schemas_and_prunes(spark, tmp_path):
+    path = str(tmp_path / "zone")
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{path}/day=a")
+    spark.createDataFrame([(2, "new")], "x int, later string").write.parquet(f"{path}/day=b")
+    rows = {(r["x"], r["later"], r["day"]) for r in curate.read_zone(spark, path).collect()}
+    assert rows == {(1, None, "a"), (2, "new", "b")}
+    assert [r["x"] for r in curate.read_zone(spark, path, "day", ["b"]).collect()] == [2]
+
+
 def test_zone_inventory_counts_rows(spark, tmp_path):
     lake = str(tmp_path / "lake")
     header = ",".join(schemas.DEVICES.fieldNames())

@@ -11,6 +11,7 @@ from ..functions import domains
 from ..functions.numeric import money
 from ..functions.text import in_domain, lower_trim, upper_trim
 from ..functions.time import parse_filed_at
+from ..sources.tables import materialize
 
 TXN_COLUMNS = ("txn_id", "timestamp", "card_id", "merchant_id", "amount", "currency",
                "merchant_category", "country", "channel", "is_international")
@@ -197,13 +198,14 @@ def validate_transactions(std: DataFrame, max_amount: float = 10000) -> DataFram
 
     A check on an unknown value fails only through its ``missing_`` check.
     ``duplicate_txn_id`` marks every row whose txn_id occurs more than once:
-    ids are counted with partial aggregation and the repeated ones joined
-    back, so a heavily repeated id never gathers its rows in one task.
+    ids are counted with partial aggregation and the repeated ones written and
+    joined back. Joined to a written table, the rows of a heavily repeated id
+    are split over several tasks; joined to an aggregate they would not be.
     """
     repeated = (std.filter(F.col("txn_id").isNotNull()).groupBy("txn_id")
                 .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
                 .select("txn_id", F.lit(True).alias("_repeated")))
-    std = std.join(repeated, "txn_id", "left")
+    std = std.join(materialize(std.sparkSession, repeated, "repeated-ids"), "txn_id", "left")
     amount = F.col("amount")
     tests = {
         "amount_above_cap": amount > F.lit(max_amount),

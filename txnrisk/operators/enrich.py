@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.domains import CONFIRMED
 from ..functions.text import lower_trim
 from ..functions.time import utc_date
+from ..sources.tables import materialize
 from .clean import PROFILE_COLUMNS, clean_transactions, profiles_by_card, standardize_reports
 
 DEVICE_COLUMNS = ("session_count", "any_vpn", "all_known", "max_login_attempts", "device_type",
@@ -108,8 +109,6 @@ def join_customers(txns: DataFrame, profiles: DataFrame) -> DataFrame:
     card's rows over several tasks only if the other side comes straight from
     its own shuffle, not from an aggregation behind it.
     """
-    from ..plans.core import materialize
-
     p = materialize(profiles.sparkSession, profiles_by_card(profiles).select("card_key", *CUSTOMER_COLUMNS), "profiles")
     return (txns.join(p, txns["card_id"] == p["card_key"], "left").drop("card_key"))
 

@@ -32,6 +32,7 @@ from pyspark.sql.types import DecimalType
 
 from ..functions.numeric import MONEY, ratio
 from ..functions.time import utc_hour
+from ..sources.tables import materialize
 
 DAY = 86400
 WINDOWS = {"10m": 600, "1h": 3600, "24h": 86400}
@@ -233,17 +234,21 @@ def category_firsts(enriched: DataFrame) -> DataFrame:
 
 
 def unusual_category(enriched: DataFrame) -> DataFrame:
-    """Category outside the profile's typical ones; first use of a category by the card."""
+    """Category outside the profile's typical ones; first use of a category by the card.
+
+    The rows of first use are joined back by their txn_id, which no two rows
+    share, not by card: a card with very many rows is no burden to one task.
+    """
     cat = F.lower(F.trim("merchant_category"))
     typical = F.transform("typical_categories", lambda x: F.lower(F.trim(x)))
     no_profile = F.col("customer_id").isNull()
     unusual = F.when(F.col("timestamp").isNotNull() & ~no_profile & cat.isNotNull() & F.col("typical_categories").isNotNull(),
                      ~F.coalesce(F.array_contains(typical, cat), F.lit(False)))
-    firsts = category_firsts(enriched)
-    e = enriched.withColumn("cat", cat)
-    j = e.join(firsts, ["card_id", "cat"], "left")
-    first_use = F.when(F.col("cat").isNotNull() & F.col("timestamp").isNotNull(),
-                       F.col("first.txn_id") == F.col("txn_id"))
+    firsts = category_firsts(enriched).filter(F.col("card_id").isNotNull()).select(
+        F.col("first.txn_id").alias("txn_id"), F.lit(True).alias("is_first"))
+    j = enriched.join(firsts, "txn_id", "left")
+    first_use = F.when(cat.isNotNull() & F.col("timestamp").isNotNull() & F.col("card_id").isNotNull()
+                       & F.col("txn_id").isNotNull(), F.coalesce("is_first", F.lit(False)))
     return j.select("txn_id", unusual.alias("unusual_category"), first_use.alias("first_category_use"))
 
 
@@ -265,18 +270,21 @@ def device_trust(enriched: DataFrame, unknown_penalty: int = 40, vpn_penalty: in
     A device is (card_id, device_type, os, browser), null matching null.
     ``prior_device_fraud`` holds when another row of the device was confirmed
     as fraud strictly before this row's timestamp. The two earliest
-    confirmations per device are enough to answer that for every row, so no
-    device's rows are ever gathered in one place.
+    confirmations per device are enough to answer that for every row. They are
+    written before each join, which lets Spark split a hot device's rows over
+    several tasks.
     """
     rows = enriched.filter((F.col("session_count") > 0) & F.col("timestamp").isNotNull())
     fraud = rows.filter(F.col("is_fraud") & F.col("confirmed_at").isNotNull()).select(
         *DEVICE_KEY, F.struct("confirmed_at", "txn_id").alias("c"))
-    first = fraud.groupBy(*DEVICE_KEY).agg(F.min("c").alias("m1"))
+    spark = enriched.sparkSession
+    first = materialize(spark, fraud.groupBy(*DEVICE_KEY).agg(F.min("c").alias("m1")), "first-confirmations")
     second = (_device_match(fraud.alias("f"), first.alias("m"), "inner")
               .filter(F.col("f.c.txn_id") != F.col("m.m1.txn_id"))
               .groupBy(*[F.col(f"f.{k}").alias(k) for k in DEVICE_KEY]).agg(F.min("f.c").alias("m2")))
     marks = first.join(second, [first[k].eqNullSafe(second[k]) for k in DEVICE_KEY], "left").select(
         *[first[k] for k in DEVICE_KEY], "m1", "m2")
+    marks = materialize(spark, marks, "confirmations")
     j = _device_match(rows.alias("r"), marks.alias("k"), "left")
     other = F.when(F.col("m1.txn_id") == F.col("r.txn_id"), F.col("m2.confirmed_at")).otherwise(
         F.col("m1.confirmed_at"))

@@ -5,7 +5,7 @@ A gate returns one row per batch: (check, batch_date, n_rows, n_failed, passed).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.domains import RESOLUTIONS
@@ -38,13 +38,15 @@ def gate_resolutions(reports: DataFrame) -> DataFrame:
 def gate_duplicate_ids(txns: DataFrame) -> DataFrame:
     """Every row whose txn_id occurs more than once in the whole table fails.
 
-    Repeated ids are found with a partially aggregated count per id and joined
-    back, so no id's rows are gathered in one task.
+    Rows are counted by id and date before any shuffle, so an id sent millions
+    of times comes to one row for each date it has. Rows without an id pass.
     """
-    repeated = (txns.groupBy("txn_id").agg(F.count(F.lit(1)).alias("n"))
-                .filter("n > 1").select("txn_id", F.lit(True).alias("repeated")))
-    j = txns.select("txn_id", "timestamp").join(repeated, "txn_id", "left")
-    return _gate(j, "duplicate_ids", utc_date("timestamp"), F.coalesce("repeated", F.lit(False)))
+    sends = txns.groupBy("txn_id", utc_date("timestamp").alias("batch_date")).agg(F.count(F.lit(1)).alias("n"))
+    repeated = F.col("txn_id").isNotNull() & (F.sum("n").over(Window.partitionBy("txn_id")) > 1)
+    return (sends.withColumn("n_repeated", F.when(repeated, F.col("n")).otherwise(0))
+            .groupBy("batch_date").agg(F.sum("n").alias("n_rows"), F.sum("n_repeated").alias("n_failed"))
+            .select(F.lit("duplicate_ids").alias("check"), "batch_date", "n_rows", "n_failed",
+                    (F.col("n_failed") == 0).alias("passed")))
 
 
 def gate_fraud_rate(enriched: DataFrame, lo: float = 0.005, hi: float = 0.05) -> DataFrame:

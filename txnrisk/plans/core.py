@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import clean, enrich
-from ..sources.tables import Lake
+from ..sources.tables import Lake, materialize
 
 
 def enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -33,34 +33,6 @@ def labelled(spark: SparkSession, root: str) -> DataFrame:
                               clean.standardize_reports(lake.fraud_reports))
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str,
-                partition_by: tuple[str, ...] = (), path: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table and read it back.
-
-    Without ``path`` the table goes to a fresh folder under the shared
-    checkpoint folder: this cuts the lineage of an expensive intermediate that
-    several branches of a job read, so it is computed once; re-reads prune
-    columns and filters. That folder is deleted when the Spark application
-    ends. With ``path`` the table there is replaced and stays.
-    """
-    from ..session import work_path
-
-    temporary = path is None
-    path = path or work_path(spark, name)
-    if partition_by:
-        # Cluster rows by partition value so each folder gets few files; adaptive
-        # execution splits a large value over several tasks and merges small ones.
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if temporary:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 def enriched_table(spark: SparkSession, root: str, path: str | None = None,
                    published: bool = False) -> DataFrame:
     """The fact table written once and read back.

@@ -19,6 +19,7 @@ from ..functions.time import utc_date
 from ..operators import analytics, clean, enrich, quality
 from ..sources.tables import Lake
 from . import core, features
+from . import quality as quality_jobs
 
 SUMMARY = StructType([StructField("table_name", StringType()), StructField("n_rows", LongType()),
                       StructField("n_partitions", IntegerType())])
@@ -62,6 +63,18 @@ def publish_analytics(spark: SparkSession, root: str, out: str | None = None) ->
     return _summary(spark, out, ["labelled_features", "merchant_scorecards", "customer_behavior"])
 
 
+def publish_when_passed(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """``publish_analytics`` behind the quality gates; returns their report.
+
+    If any daily batch fails a gate, nothing is written and the tables that were
+    published earlier stay as they are.
+    """
+    report = core.materialize(spark, quality_jobs.quality_report(spark, root), "quality-report")
+    if quality.publishing_allowed(report):
+        publish_analytics(spark, root, out)
+    return report
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)

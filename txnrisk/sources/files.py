@@ -8,6 +8,7 @@ inference (an extra full scan) is only a compatibility mode.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.parquet(path)
 
 
+def exact_path(path: str) -> str:
+    """``path`` for a reader, which would take some characters of a file name for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def source_path() -> "F.Column":
     """The row's source file path, decoded to match file listings.
 

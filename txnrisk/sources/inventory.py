@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .files import source_path
+from .files import exact_path, source_path
 
 
 def _layout(path_col: str, root: str) -> list[F.Column]:
@@ -30,8 +30,8 @@ def zone_inventory(spark: SparkSession, root: str,
     """One row per zone, dataset and partition: n_files, n_bytes, n_rows.
 
     Raw files of ``json_datasets`` hold JSON arrays; other raw files are CSV
-    with a header. Raw files are read whole, one task per file, as their
-    formats cannot be split.
+    with a header. CSV files are read line by line, so their size is no limit;
+    a file that holds one JSON array is read as a whole.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select(F.col("path"), F.col("length")))
@@ -40,15 +40,20 @@ def zone_inventory(spark: SparkSession, root: str,
     pq = (spark.read.schema("row_marker int").option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.parquet").parquet(pattern)
           .groupBy(source_path().alias("path")).agg(F.count(F.lit(1)).alias("n_rows")))
-    raw = (spark.read.option("recursiveFileLookup", "true").text(pattern, wholetext=True)
-           .select(source_path().alias("path"), "value")
-           .filter(~F.col("path").endswith(".parquet")))
-    json_sets = list(json_datasets)
-    dataset = F.split(F.substring_index(F.col("path"), root.rstrip("/") + "/", -1), "/")[1]
-    lines = F.size(F.filter(F.split("value", "\r?\n"), lambda line: line != ""))
-    n = F.when(dataset.isin(json_sets), F.size(F.from_json("value", "array<string>"))).otherwise(
-        F.greatest(lines - 1, F.lit(0)))
-    counts = pq.unionByName(raw.select("path", n.cast("long").alias("n_rows")))
+    counts = pq
+    raw = sized.filter(~F.col("path").endswith(".parquet"))
+    folders = [r[0] for r in raw.select(F.concat_ws("/", "zone", "dataset")).distinct().collect()]
+    for is_json in (True, False):
+        paths = [exact_path(f"{root.rstrip('/')}/{f}") for f in folders if (f.split("/")[1] in json_datasets) == is_json]
+        if not paths:
+            continue
+        text = (spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=is_json)
+                .select(source_path().alias("path"), "value").filter(~F.col("path").endswith(".parquet")))
+        if is_json:
+            found = text.select("path", F.size(F.from_json("value", "array<string>")).cast("long").alias("n_rows"))
+        else:
+            found = text.groupBy("path").agg(F.greatest(F.count_if(F.col("value") != "") - 1, F.lit(0)).alias("n_rows"))
+        counts = counts.unionByName(found)
     return (sized.join(counts, "path", "left")
             .groupBy("zone", "dataset", "partition")
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("n_bytes"),

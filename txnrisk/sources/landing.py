@@ -6,7 +6,8 @@ file's content changed. Landed records are the raw lines (CSV, header
 excluded) or the raw array elements (JSON), each with its source file name.
 The landing table is partitioned by (dataset, file_name) and written with
 dynamic partition overwrite, so a rerun after a failure replaces only the
-files it lands and never duplicates records.
+files it lands and never duplicates records. Only new files are opened: their
+names, not their content, pass through the driver, as in any file listing.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .files import source_path
+from .files import exact_path, source_path
 from .. import schemas
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -68,20 +69,21 @@ def land_new_files(spark: SparkSession, src: str, landing: str,
     root = src.rstrip("/") + "/"
     parts = []
     for dataset, kind in formats.items():
-        pattern = f"{root}{dataset}"
-        names = todo.filter(F.col("dataset") == dataset).select("path")
+        paths = [exact_path(r["path"]) for r in todo.filter(F.col("dataset") == dataset).select("path").collect()]
+        if not paths:
+            continue
         if kind == "csv":
-            lines = (spark.read.option("recursiveFileLookup", "true").text(pattern)
+            lines = (spark.read.text(paths)
                      .select(F.col("value").alias("record"), source_path().alias("path")))
             records = lines.filter(F.col("record") != F.lit(headers[dataset]))
         else:
-            whole = (spark.read.option("recursiveFileLookup", "true")
-                     .text(pattern, wholetext=True)
+            whole = (spark.read.text(paths, wholetext=True)
                      .select(F.col("value"), source_path().alias("path")))
             records = whole.select(F.explode(F.from_json("value", "array<string>")).alias("record"),
                                    "path")
-        parts.append(records.join(names, "path", "left_semi")
-                     .withColumn("dataset", F.lit(dataset)))
+        parts.append(records.withColumn("dataset", F.lit(dataset)))
+    if not parts:
+        return status.select("dataset", "file_name", "action", F.lit(0).cast("long").alias("n_records"))
     new = parts[0]
     for p in parts[1:]:
         new = new.unionByName(p)
