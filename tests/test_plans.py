@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import clean, history
+from txnrisk.operators import clean, enrich, history
 from txnrisk.plans import core, features
 
 
@@ -66,3 +67,40 @@ def test_later_rows_change_no_earlier_feature(spark, data_dir):
                                         "txn_id", "left_semi").select(*cols)
     assert early.count() == full.count() > 0
     assert early.exceptAll(full).count() == 0
+
+
+@pytest.fixture
+def small_skew_limits(spark):
+    """Sort-merge joins only, and partitions that count as skewed at test size."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB"}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key in conf:
+        spark.conf.unset(key)
+
+
+def _hot_rows(spark, key: str):
+    """Made-up transactions of which seven tenths share one value of ``key``."""
+    hot = {c: F.concat(F.lit(c), F.col("id")) for c in ("txn_id", "card_id")}
+    hot[key] = F.when(F.col("id") % 10 < 7, "hot").otherwise(hot[key])
+    return spark.range(0, 200_000, 1, 8).select(
+        *[c.alias(n) for n, c in hot.items()], F.timestamp_seconds("id").alias("timestamp"), F.col("id").cast("double").alias("amount"),
+        *[F.sha2(F.concat(F.lit(c), F.col("id")), 256).alias(c) for c in ("merchant_category", "channel", "currency")])
+
+
+def test_rows_of_a_hot_card_are_split_in_the_profile_join(spark, data_dir, small_skew_limits):
+    profiles = spark.read.parquet(os.path.join(data_dir, "sf0.01", "customer_profiles.parquet"))
+    joined = enrich.join_customers(_hot_rows(spark, "card_id"), profiles)
+    assert len(joined.collect()) == 200_000
+    assert "skew=true" in _plan(joined)
+
+
+def test_rows_of_a_hot_id_are_split_in_validation(spark, small_skew_limits):
+    tagged = clean.validate_transactions(_hot_rows(spark, "txn_id"))
+    rows = tagged.collect()
+    assert sum("duplicate_txn_id" in r["failed_checks"] for r in rows) == 140_000
+    assert "skew=true" in _plan(tagged)
