@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from .folds import in_fold
-from .tables import schema_with, table
+from .tables import hashed_sample, schema_with, table
 from .words import NO_LETTER, Words, mix, pieces
 
 FEATURE_BITS = 16
@@ -175,7 +175,7 @@ def train(docs: DataFrame, texts: int = TEXTS) -> Tagger:
     languages = [r["lang"] for r in known.select("lang").distinct().collect()]
     rows = []
     for lang in sorted(languages):
-        own = known.where(F.col("lang") == lang).orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
+        own = hashed_sample(known.where(F.col("lang") == lang), texts)
         rows += [(r["text"], lang) for r in own.select("text").collect()]
     return fit(rows)
 

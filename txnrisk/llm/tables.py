@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from ..session import work_path
@@ -44,6 +45,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hashed_sample(docs: DataFrame, rows: int, among: DataFrame | None = None) -> DataFrame:
+    """At most ``rows`` rows of ``docs``, the first in a hashed order of doc_id.
+
+    Only ids are sorted; the chosen ones, ``rows`` at most, are broadcast to the
+    texts. ``among`` (doc_id) limits the choice. Rows without an id take no part.
+    """
+    order = (F.xxhash64("doc_id"), F.col("doc_id"))
+    ids = (docs if among is None else among).select("doc_id").where("doc_id is not null").orderBy(*order).limit(rows)
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi").orderBy(*order).limit(rows)
+
+
 def schema_with(df: DataFrame, **added: DataType) -> StructType:
     """The schema of ``df`` with more columns behind its own."""
     return StructType([*df.schema.fields, *(StructField(name, kind) for name, kind in added.items())])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from .folds import in_fold
-from .tables import schema_with, table
+from .tables import hashed_sample, schema_with, table
 from .words import NO_LETTER, Words, mix, pieces
 
 FEATURE_BITS = 18
@@ -68,14 +68,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def _collect(texts: DataFrame, rows: int) -> list[np.ndarray]:
+def _collect(texts: DataFrame, rows: int, among: DataFrame | None = None) -> list[np.ndarray]:
     """Features of at most ``rows`` texts, taken in a hashed order of the ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (p for b in batches for p in pieces(b)):
             code, n = features(batch.column("text"))
             parts = np.split(code.astype(np.int32), np.cumsum(n)[:-1])
             yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in parts], pa.binary())], ["codes"])
-    some = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("text")
+    some = hashed_sample(texts, rows, among).select("text")
     return [np.frombuffer(r, np.int32) for r in some.mapInArrow(run, "codes binary").toArrow()["codes"].to_pylist()]
 
 
@@ -133,8 +133,8 @@ def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS, othe
     docs = docs.select("doc_id", "text").where("text is not null")
     marked = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     prior = marked.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    toxic = docs.join(marked.where("toxic = 1"), "doc_id", "left_semi")
-    return fit(_collect(toxic, toxic_rows), _collect(docs, other_rows), 0.1 if prior is None else prior)
+    toxic = docs.select("doc_id").join(marked.where("toxic = 1"), "doc_id", "left_semi")
+    return fit(_collect(docs, toxic_rows, toxic), _collect(docs, other_rows), 0.1 if prior is None else prior)
 
 
 def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
