@@ -14,7 +14,8 @@ from txnrisk.llm.tokens import Encoder, default_file
 
 # Made up for the tests: all kinds of space, contractions, long runs and special tokens.
 ODD = [None, "", " ", "\n", "a", " a", "a ", "a  b", "a \n b", "a\n\nb", "don't we'll 'tis ''s", "x.y, z!?  (q) 12a a12",
-       "é è  ü　x  y\u0085 z", "<|endoftext|> a<|endoftext|>", "word " * 400, "x" * 3000, "...\t\t..  ,",
+       "é è  ü　x  y\u0085 z", "<|endoftext|> a<|endoftext|>", "a  <|endoftext|><|endoftext|>\n b", "<|endof", "text|> <|end",
+       "word " * 400, "x" * 3000, "...\t\t..  ,",
        "日本語 テキスト。 x", "🙂 🙂🙂 a🙂", "a\x1c b\x1f\x1c c", "0\x0b1 \x0c2", "ß. Ä\nÖ\n"]
 
 
@@ -27,7 +28,6 @@ def texts(n=150):
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(default_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 

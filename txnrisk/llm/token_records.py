@@ -31,6 +31,8 @@ from .tokens import default_file, encoder
 from .words import pieces
 
 MASK = 0xA282EAD8
+#: Text bytes that a worker encodes at a time; a longer text is encoded alone.
+HELD_BYTES = 1 << 20
 HEAD, PREFIX = "<II", "<qB"
 HEAD_BYTES, PREFIX_BYTES = struct.calcsize(HEAD), struct.calcsize(PREFIX)
 
@@ -75,7 +77,7 @@ def write_records(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_file)
         width = 2 if encode.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        for batch in (p for b in batches for p in pieces(b)):
+        for batch in (p for b in batches for p in pieces(b, limit=HELD_BYTES)):
             ids, n = encode.documents(batch.column("text"))
             raw, ends = ids.astype(f"<u{width}").tobytes(), np.cumsum(n * width).tolist()
             rows = [frame(struct.pack(PREFIX, doc, width) + raw[a:b])

@@ -3,12 +3,14 @@
 The byte-level pattern never joins a word to the white space behind it, nor a
 letter to the punctuation behind it. Texts are cut at such places, each distinct
 part is encoded once, and the ids are put together again; the ids equal those of
-the whole text.
+the whole text. A special token written in a text, such as <|endoftext|>, is a part
+of its own and has that token's id.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -49,7 +51,9 @@ class Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added.sort(key=len, reverse=True)
+        self.special = re.compile(b"|".join(map(re.escape, added)) or b"(?!)")
         self.known: dict[bytes, bytes] = {}
 
     def token_bytes(self) -> np.ndarray:
@@ -59,7 +63,7 @@ class Encoder:
             size[i] = len(name)  # a byte-level vocabulary writes each byte as one character
         return size
 
-    def _parts(self, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+    def _parts(self, ends: np.ndarray, data: np.ndarray, raw: bytes) -> np.ndarray:
         """Where parts begin: behind a visible character, white space; behind a letter, punctuation."""
         kind = KIND[data]
         cut = np.zeros(len(data), bool)
@@ -68,6 +72,11 @@ class Encoder:
         # A two-byte letter before white space; the leading byte 0xC2 also begins two kinds of space.
         cut[2:] |= (kind[2:] == 0) & (kind[1:-1] == 3) & (data[:-2] > 0xC2) & (data[:-2] < 0xE0)
         cut[ends[:-1][ends[:-1] < len(data)]] = True
+        for a, b in (found.span() for found in self.special.finditer(raw)):
+            if b <= ends[np.searchsorted(ends, a, "right")]:  # not put together from two texts
+                cut[a:b] = False
+                cut[a] = True
+                cut[b:b + 1] = True
         return np.flatnonzero(cut)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,16 +84,22 @@ class Encoder:
         ends, data = text_buffers(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(column), np.int64)
-        begin = self._parts(ends, data)
+        raw = data.tobytes()
+        begin = self._parts(ends, data, raw)
         size = np.diff(np.append(begin, len(data)))
         place = np.arange(len(data)) - np.repeat(begin, size)
         letters = data.astype(np.uint64) + np.uint64(1)
         longest = int(size.max()) + 1
-        one, two = (mix(np.add.reduceat(letters * _powers(_base(s), longest)[place], begin)) for s in (0, 1))
+        hashed = []
+        for seed in (0, 1):
+            value = _powers(_base(seed), longest)[place]
+            value *= letters
+            hashed.append(mix(np.add.reduceat(value, begin)))
+        del letters, place, value  # 24 bytes for each of the text, not needed while parts are encoded
+        one, two = hashed
         _, at, which = np.unique(one, return_index=True, return_inverse=True)
         if (two[at][which] != two).any():  # two parts with one hash: keep all parts apart
             at = which = np.arange(len(begin))
-        raw = data.tobytes()
         parts = [raw[a:b] for a, b in zip(begin[at].tolist(), (begin + size)[at].tolist())]
         known = self.known
         if new := [p for p in parts if p not in known]:
