@@ -50,6 +50,16 @@ def test_equals_all_pairs(documents, chunk):
     assert len(got) == len(rows)
 
 
+def test_long_near_copies_link_once(documents):
+    # Two chunks for each pair of copies; about every second pair has both in one of them.
+    rows = []
+    for pair in range(8):
+        words = [f"p{pair}w{i}" for i in range(403)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join([*words[:-1], "other"]))]
+    got = near_duplicates(documents(rows), chunk_shingles=400).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == plain(rows)
+
+
 def test_no_documents(documents):
     assert near_duplicates(documents([("0", "")][:0])).count() == 0
 

@@ -172,9 +172,9 @@ def _verify(width: int, percent: int, orders: int, heavy: np.ndarray):
     def overlap(one: np.ndarray, token: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return _sum(one[token].astype(np.int64), sizes)
 
-    def verify(rows: pa.Table) -> pa.Table:
+    def verify(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         """Links between the sets of two chunks, or within one: each set's least partner and its links."""
-        rows = rows.combine_chunks()
+        rows, within = rows.combine_chunks(), key[1] == key[2]
         doc, side, copies = (rows[c].to_numpy() for c in ("doc_id", "side", "copies"))
         token, n = shingles(rows["text"].chunk(0), width)
         firsts = [prefixes(token, n, heavy, k, percent) for k in range(orders)]
@@ -184,8 +184,7 @@ def _verify(width: int, percent: int, orders: int, heavy: np.ndarray):
         begin = np.concatenate([[0], np.cumsum(n)])
         mark = np.zeros(len(names), bool)
         root, links = np.arange(len(doc)), np.zeros(len(doc), np.int64)
-        within = side.min() == side.max()
-        for i in np.flatnonzero(side == side.min()):
+        for i in np.flatnonzero(side == side.min()):  # two chunks of which one has no set give no link
             other = np.arange(len(doc)) > i if within else side != side[i]
             for (first, size), end in zip(firsts, ends):
                 if not other.any():
