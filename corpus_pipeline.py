@@ -24,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each class of near copies."""
-    classes = near_duplicates(docs)
+    """Keep the document with the least id of each class of near copies: 5-word shingles, similarity 0.8 or more."""
+    classes = near_duplicates(docs, width=5, percent=80)
     return docs.join(classes.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
