@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from txnrisk.llm.components import components
-from txnrisk.llm.jaccard_join import near_duplicates
+from txnrisk.llm.jaccard_join import _possible, near_duplicates
 
 
 def plain(rows, width=4, percent=85):
@@ -60,6 +62,26 @@ def test_long_near_copies_link_once(documents):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in got} == plain(rows)
 
 
+def test_many_sets_with_one_token_need_few_links():
+    # Three groups of near copies, and sets of their own, all with one token.
+    made = np.random.default_rng(5)
+    groups = [made.integers(0, 9, 64) for _ in range(3)] + [made.integers(0, 9, 64) for _ in range(40)]
+    member = np.sort(np.append(np.repeat(np.arange(3), 500), np.arange(3, 43)))
+    bins = [groups[g].copy() for g in member]
+    for b in bins:
+        b[made.integers(0, 64, 2)] += 1
+    columns = {"token": [7] * len(bins), "doc_id": range(len(bins)), "n_shingles": [int(b.sum()) for b in bins],
+               "bins": [b.astype(np.uint8).tobytes() for b in bins]}
+    rows = pa.RecordBatch.from_pydict({k: list(v) for k, v in columns.items()})
+    links = [(x, y) for b in _possible(85)([rows]) for x, y in zip(*(c.to_pylist() for c in b.columns))]
+    assert len(links) < len(bins)
+    root = list(range(len(bins)))
+    for _ in range(len(groups)):
+        for x, y in links:
+            root[x] = root[y] = min(root[x], root[y])
+    assert root == [int(np.flatnonzero(member == g)[0]) for g in member]
+
+
 def test_no_documents(documents):
     assert near_duplicates(documents([("0", "")][:0])).count() == 0
 

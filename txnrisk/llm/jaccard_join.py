@@ -37,6 +37,8 @@ ORDERS = 3
 #: The least number of bins that the tokens of a set are counted into.
 BINS = 64
 HEAVY_BITS = 20
+#: Sets with one prefix token whose pairs are listed; more are linked without listing them.
+PAIRED_SETS = 100
 #: Shingles in a chunk of a block.
 CHUNK_SHINGLES = 1 << 16
 
@@ -149,10 +151,48 @@ def _apart(bins: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return least
 
 
+def _near(n: np.ndarray, bins: list[bytes], a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets their bins do not keep apart."""
+    total = n[a] + n[b]
+    return _apart(bins, a, b) <= total - 2 * -(-percent * total // (100 + percent))
+
+
+def _spanning(n: np.ndarray, bins: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer links than sets that connect the same sets as all possible pairs do.
+
+    Each set is compared once with those that nothing has reached yet, so a
+    group of near copies takes about one comparison for each of them.
+    """
+    left, reached, found = np.arange(len(n)), [], [np.zeros((2, 0), np.int64)]
+    while len(left):
+        if reached:
+            one = reached.pop()
+        else:
+            one, left = left[0], left[1:]
+        some = np.flatnonzero(100 * np.minimum(n[left], n[one]) >= percent * np.maximum(n[left], n[one]))
+        if len(some):
+            held = [bins[one], *(bins[i] for i in left[some])]
+            size, other = n[np.append(one, left[some])], np.arange(1, len(some) + 1)
+            some = some[_near(size, held, np.zeros(len(some), np.int64), other, percent)]
+            found.append(np.stack([np.full(len(some), one), left[some]]))
+            reached += left[some].tolist()
+            left = np.delete(left, some)
+    return tuple(np.concatenate(found, axis=1))
+
+
 def _possible(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of sets with a common token that sizes and bins do not keep apart."""
+        """Links that connect all sets with a common token that sizes and bins do not keep apart."""
         for rows in _whole_tokens(batches):
+            token = rows["token"].to_numpy()
+            begin = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+            size = np.diff(np.append(begin, len(token)))
+            for at, many in zip(begin[size > PAIRED_SETS].tolist(), size[size > PAIRED_SETS].tolist()):
+                group = rows.slice(at, many)
+                doc = group["doc_id"].to_numpy()
+                a, b = _spanning(group["n_shingles"].to_numpy(), group["bins"].to_pylist(), percent)
+                yield pa.RecordBatch.from_arrays([pa.array(doc[a]), pa.array(doc[b])], ["a", "b"])
+            rows = rows.filter(pa.array(np.repeat(size <= PAIRED_SETS, size)))
             token, doc, n = (rows[c].to_numpy() for c in ("token", "doc_id", "n_shingles"))
             found = [np.zeros((2, 0), np.int64)]
             for step in range(1, len(token)):
@@ -162,8 +202,7 @@ def _possible(percent: int):
                 b = a + step
                 found.append(np.stack([a, b])[:, 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])])
             a, b = np.concatenate(found, axis=1)
-            total = n[a] + n[b]
-            near = _apart(rows["bins"].to_pylist(), a, b) <= total - 2 * -(-percent * total // (100 + percent))
+            near = _near(n, rows["bins"].to_pylist(), a, b, percent)
             yield pa.RecordBatch.from_arrays([pa.array(doc[a[near]]), pa.array(doc[b[near]])], ["a", "b"])
     return compare
 
