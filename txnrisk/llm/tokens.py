@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -103,11 +104,10 @@ class Encoder:
         parts = [raw[a:b] for a, b in zip(begin[at].tolist(), (begin + size)[at].tolist())]
         known = self.known
         if new := [p for p in parts if p not in known]:
-            if len(known) + len(new) > KEPT_PARTS:
-                known.clear()
-                new = parts
+            if len(known) + len(new) > KEPT_PARTS:  # keep those that are in use
+                self.known = known = {p: known[p] for p in parts if p in known}
             found = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(x.ids, np.uint32).tobytes() for x in found)))
+            known.update(zip(new, [array("I", x.ids).tobytes() for x in found]))
         coded = [known[p] for p in parts]
         length = np.array([len(x) // 4 for x in coded])
         pool, first = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(length) - length
