@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from txnrisk.llm import token_records
 from txnrisk.llm.packing import pack, pack_documents
 from txnrisk.llm.token_attribution import attribute_tokens, line_sections
 from txnrisk.llm.token_records import build_index, frame, payload_at, read_at, write_records
@@ -111,3 +112,17 @@ def test_damaged_records_are_found():
         broken[at] ^= 4
         with pytest.raises(ValueError):
             payload_at(memoryview(broken), 0)
+
+
+def test_starts_count_the_ids_of_all_files_before(spark, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_records, "FILE_DOCUMENTS", 4)
+    made = random.Random(8)
+    texts = {i: " ".join(made.choices(["one", "two,", "Ünter", "\n"], k=made.randint(0, 30))) for i in made.sample(range(999), 60)}
+    documents(list(texts.items())).repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    start, tokenizer = 0, Tokenizer.from_file(default_file())
+    got = {r.doc_id: r for r in token_records.token_record_digests(spark, str(tmp_path)).collect()}
+    assert len(got) == len(texts)
+    for i in sorted(texts):
+        ids = [*tokenizer.encode(texts[i], add_special_tokens=False).ids, 0]
+        assert (got[i].start, got[i].n_tokens, got[i].ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4")))
+        start += len(ids)

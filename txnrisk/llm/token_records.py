@@ -10,8 +10,8 @@ A record is a frame of little-endian parts:
 
 A checksum is the CRC-32, rotated right by 15 bits plus a constant, so that
 checksums of data that holds checksums stay useful. Files are written and read
-by Spark, on any store that it reaches. They are in ascending doc_id order, in
-the order of their names.
+by Spark, on any store that it reaches. Documents are in ascending doc_id order
+within a file, and files do not overlap.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ from .words import pieces
 MASK = 0xA282EAD8
 #: Text bytes that a worker encodes at a time; a longer text is encoded alone.
 HELD_BYTES = 1 << 20
+#: Documents in a file at most; a file is read as one value.
+FILE_DOCUMENTS = 10_000
 HEAD, PREFIX = "<II", "<qB"
 HEAD_BYTES, PREFIX_BYTES = struct.calcsize(HEAD), struct.calcsize(PREFIX)
 
@@ -86,7 +88,7 @@ def write_records(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 
     (docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(run, "value string").write.option("lineSep", "\n").text(path))
+     .mapInArrow(run, "value string").write.option("lineSep", "\n").option("maxRecordsPerFile", FILE_DOCUMENTS).text(path))
 
 
 def build_index(spark: SparkSession, path: str) -> DataFrame:
@@ -142,8 +144,8 @@ def token_record_digests(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "token-records")
     write_records(table(spark, root, "documents"), path, default_file())
     index = staged(build_index(spark, path), "token-index")
-    files = index.groupBy("file").agg(F.sum("n_tokens").alias("n"))
-    start = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    files = index.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("least"))
+    start = F.sum("n").over(Window.orderBy("least").rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("file", F.coalesce(start, F.lit(0)).alias("start"))  # one row for each file
     return index.join(files, "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens",
                                             "ids_crc32")
