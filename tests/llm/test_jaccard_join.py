@@ -1,12 +1,14 @@
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from txnrisk.llm.components import components
-from txnrisk.llm.jaccard_join import _possible, near_duplicates
+from txnrisk.llm.jaccard_join import _possible, _sets, near_duplicates
 
 
 def plain(rows, width=4, percent=85):
@@ -82,6 +84,28 @@ def test_many_sets_with_one_token_need_few_links():
     assert root == [int(np.flatnonzero(member == g)[0]) for g in member]
 
 
+def test_very_long_near_copies_need_little_memory():
+    words = [f"w{i}" for i in range(200_000)]
+    texts = pa.array([" ".join(words), " ".join([*words[:-5_000], *(f"x{i}" for i in range(5_000))])])
+    docs = pa.RecordBatch.from_arrays([pa.array([1, 2]), texts], ["doc_id", "text"])
+    tracemalloc.start()
+    sets = pa.Table.from_batches(_sets(5, 80, np.zeros(1 << 20, bool))([docs]))
+    tokens = sets["rare"].combine_chunks()
+    postings = pa.table({"token": tokens.flatten(), "at": np.repeat([0, 1], pa.compute.list_value_length(tokens))}).sort_by("token")
+
+    def batches():  # as Spark sends them, with the bins of its set beside each token
+        for part in postings.to_batches(max_chunksize=10_000):
+            own = sets.select(["doc_id", "n_shingles", "bins"]).take(part["at"]).combine_chunks().to_batches()[0]
+            yield pa.RecordBatch.from_arrays([part["token"], own["doc_id"], own["n_shingles"], own["bins"]],
+                                             ["token", "doc_id", "n_shingles", "bins"])
+
+    links = {pair for b in _possible(80)(batches()) for pair in zip(*(c.to_pylist() for c in b.columns))}
+    peak = tracemalloc.get_traced_memory()[1] + pa.default_memory_pool().max_memory()
+    tracemalloc.stop()
+    assert links == {(1, 2)}
+    assert peak < 500 << 20
+
+
 def test_no_documents(documents):
     assert near_duplicates(documents([("0", "")][:0])).count() == 0
 

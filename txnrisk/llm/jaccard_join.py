@@ -34,8 +34,11 @@ from .words import Words, mix, pieces, ragged
 SHINGLE_WORDS = 4
 PERCENT = 85
 ORDERS = 3
-#: The least number of bins that the tokens of a set are counted into.
-BINS = 64
+#: The least and the greatest number of bins that the tokens of a set are counted into. The counts travel with each
+#: prefix token, so they stay small beside a long text; sets over some 10,000 tokens are hardly kept apart by them.
+BINS, MOST_BINS = 64, 1_024
+#: Bytes of postings that a task compares at once, unless one token has more.
+TABLE_BYTES = 16 << 20
 HEAVY_BITS = 20
 #: Sets with one prefix token whose pairs are listed; more are linked without listing them.
 PAIRED_SETS = 100
@@ -76,7 +79,7 @@ def prefixes(token: np.ndarray, sizes: np.ndarray, heavy: np.ndarray, order: int
 
 def bin_counts(sizes: np.ndarray) -> np.ndarray:
     """Into how many bins the tokens of sets are counted: a power of two, about one for eight tokens."""
-    return BINS << np.ceil(np.log2(np.maximum(sizes / (8 * BINS), 1))).astype(np.int64)
+    return np.minimum(BINS << np.ceil(np.log2(np.maximum(sizes / (8 * BINS), 1))).astype(np.int64), MOST_BINS)
 
 
 def _sum(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -110,12 +113,12 @@ def _sets(width: int, percent: int, heavy: np.ndarray):
     return build
 
 
-def _whole_tokens(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.Table]:
+def _whole_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by token, in tables that do not part a token."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in (b.slice(at, 4_096) for b in batches for at in range(0, b.num_rows, 4_096)):
         held.append(batch)
-        if sum(b.num_rows for b in held) >= rows:
+        if sum(b.nbytes for b in held) >= TABLE_BYTES:
             whole = pa.Table.from_batches(held)
             token = whole["token"].to_numpy()
             cut = int(np.flatnonzero(token != token[-1])[-1]) + 1 if token[0] != token[-1] else 0
@@ -143,8 +146,8 @@ def _apart(bins: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
         rows = np.flatnonzero((size == width) | (size == 2 * width))
         place = np.zeros(len(size), np.int64)
         place[rows] = np.arange(len(rows))
-        folded = np.stack([np.frombuffer(bins[r], np.uint8).reshape(-1, width).astype(np.int16).sum(axis=0)
-                           for r in rows]).astype(np.int16)
+        folded = np.stack([np.frombuffer(bins[r], np.uint8).reshape(-1, width).sum(axis=0, dtype=np.int16)
+                           for r in rows])
         pairs = np.flatnonzero(level == width)
         for part in np.array_split(pairs, len(pairs) * int(width) // (1 << 22) + 1):
             least[part] = np.abs(folded[place[a[part]]] - folded[place[b[part]]]).sum(axis=1)
@@ -185,24 +188,31 @@ def _possible(percent: int):
         """Links that connect all sets with a common token that sizes and bins do not keep apart."""
         for rows in _whole_tokens(batches):
             token = rows["token"].to_numpy()
+            # A set is held once, however many of its tokens are here.
+            doc, first, own = np.unique(rows["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+            sets = rows.select(["n_shingles", "bins"]).take(first)
+            n, bins = sets["n_shingles"].to_numpy(), sets["bins"].to_pylist()
             begin = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
             size = np.diff(np.append(begin, len(token)))
+            done: set[bytes] = set()
             for at, many in zip(begin[size > PAIRED_SETS].tolist(), size[size > PAIRED_SETS].tolist()):
-                group = rows.slice(at, many)
-                doc = group["doc_id"].to_numpy()
-                a, b = _spanning(group["n_shingles"].to_numpy(), group["bins"].to_pylist(), percent)
-                yield pa.RecordBatch.from_arrays([pa.array(doc[a]), pa.array(doc[b])], ["a", "b"])
-            rows = rows.filter(pa.array(np.repeat(size <= PAIRED_SETS, size)))
-            token, doc, n = (rows[c].to_numpy() for c in ("token", "doc_id", "n_shingles"))
-            found = [np.zeros((2, 0), np.int64)]
+                group = np.sort(own[at:at + many])
+                if group.tobytes() not in done:  # near copies meet at many tokens
+                    done.add(group.tobytes())
+                    a, b = _spanning(n[group], [bins[i] for i in group], percent)
+                    yield pa.RecordBatch.from_arrays([pa.array(doc[group[a]]), pa.array(doc[group[b]])], ["a", "b"])
+            few = np.repeat(size <= PAIRED_SETS, size)
+            token, own = token[few], own[few]
+            found = [np.zeros(0, np.int64)]
             for step in range(1, len(token)):
-                a = np.flatnonzero(token[step:] == token[:-step])
-                if not len(a):
+                at = np.flatnonzero(token[step:] == token[:-step])
+                if not len(at):
                     break
-                b = a + step
-                found.append(np.stack([a, b])[:, 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])])
-            a, b = np.concatenate(found, axis=1)
-            near = _near(n, rows["bins"].to_pylist(), a, b, percent)
+                a, b = np.minimum(own[at], own[at + step]), np.maximum(own[at], own[at + step])
+                similar = 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
+                found.append(np.unique(a[similar] * len(doc) + b[similar]))
+            a, b = np.divmod(np.unique(np.concatenate(found)), len(doc))
+            near = _near(n, bins, a, b, percent)
             yield pa.RecordBatch.from_arrays([pa.array(doc[a[near]]), pa.array(doc[b[near]])], ["a", "b"])
     return compare
 
