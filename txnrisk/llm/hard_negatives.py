@@ -38,7 +38,7 @@ ANCHOR_PART = 16_384
 #: Blocks that meet a part of the anchors in one task; fewer while there are fewer than LEAST_CELLS tasks.
 CELL_BLOCKS = 16
 LEAST_CELLS = 64
-LEAF_ROWS = 64
+LEAF_ROWS = 1_024
 CHILDREN = 16
 #: Rows nearer than this angle are not parted.
 SAME = 1e-6
@@ -54,8 +54,9 @@ def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order of the rows in which each node's lie together, and the nodes (``NODE``), the root first.
 
     A node's children are centred on rows far apart: the first is the node's own
-    centre, each further one the row that lies furthest from those before it.
-    Every row goes to its nearest centre.
+    centre, each further one lies further from those before it than nine tenths of
+    the rows. (The very furthest would be a lone row each time.) Every row goes to
+    its nearest centre.
     """
     square = (vectors * vectors).sum(axis=1)
     length = np.sqrt(square.max(initial=1))
@@ -71,8 +72,10 @@ def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             near = _angles(vectors[rows], added[rows], own, length)
             near[own] = 0
             owner, centres = np.zeros(len(rows), np.int64), [centre]
-            while len(centres) < CHILDREN and near.max() > SAME:
-                far = int(near.argmax())
+            while len(centres) < min(CHILDREN, 1 + 2 * len(rows) // LEAF_ROWS) and near.max() > SAME:
+                far = int(np.argpartition(near, len(near) * 9 // 10)[len(near) * 9 // 10])
+                if near[far] <= SAME:
+                    far = int(near.argmax())
                 apart = _angles(vectors[rows], added[rows], far, length)
                 apart[far] = 0
                 owner[apart < near] = len(centres)
@@ -133,10 +136,17 @@ class CoverTree:
                 push(child, child + children)
                 continue
             score = self.vectors[begin:end] @ query
-            for w in windows.tolist():
-                rows = np.flatnonzero(wanted[begin:end] & (score >= low[w]) & (score <= high[w]))
-                if len(rows):
-                    found[w] = sorted(found[w] + list(zip((-score[rows]).tolist(), self.ids[begin:end][rows].tolist())))[:count]
+            rows = np.flatnonzero((score >= low.min()) & wanted[begin:end])
+            if not len(rows):
+                continue
+            far, ids = -score[rows], self.ids[begin:end][rows]
+            order = np.lexsort((ids, far))
+            far, ids = far[order], ids[order]
+            for w in windows.tolist():  # of a window, only its first rows can count
+                a = int(np.searchsorted(far, -high[w]))
+                b = min(int(np.searchsorted(far, -low[w], "right")), a + count)
+                if a < b:
+                    found[w] = sorted(found[w] + list(zip(far[a:b].tolist(), ids[a:b].tolist())))[:count]
                     if len(found[w]) == count:
                         low[w] = max(low[w], -found[w][-1][0])
 
