@@ -183,9 +183,24 @@ def _spanning(n: np.ndarray, bins: list[bytes], percent: int) -> tuple[np.ndarra
     return tuple(np.concatenate(found, axis=1))
 
 
+def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least of the items 0 to n - 1 that the links ``a``, ``b`` connect each one with."""
+    root = np.arange(n)
+    while True:
+        least, before = np.minimum(root[a], root[b]), root.copy()
+        np.minimum.at(root, a, least)
+        np.minimum.at(root, b, least)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
 def _possible(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links that connect all sets with a common token that sizes and bins do not keep apart."""
+        """Links that connect all sets with a common token that sizes and bins do not keep apart.
+
+        A table of postings gives at most one link for each of its sets.
+        """
         for rows in _whole_tokens(batches):
             token = rows["token"].to_numpy()
             # A set is held once, however many of its tokens are here.
@@ -195,12 +210,12 @@ def _possible(percent: int):
             begin = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
             size = np.diff(np.append(begin, len(token)))
             done: set[bytes] = set()
+            links = [np.zeros((2, 0), np.int64)]
             for at, many in zip(begin[size > PAIRED_SETS].tolist(), size[size > PAIRED_SETS].tolist()):
                 group = np.sort(own[at:at + many])
                 if group.tobytes() not in done:  # near copies meet at many tokens
                     done.add(group.tobytes())
-                    a, b = _spanning(n[group], [bins[i] for i in group], percent)
-                    yield pa.RecordBatch.from_arrays([pa.array(doc[group[a]]), pa.array(doc[group[b]])], ["a", "b"])
+                    links.append(group[np.stack(_spanning(n[group], [bins[i] for i in group], percent))])
             few = np.repeat(size <= PAIRED_SETS, size)
             token, own = token[few], own[few]
             found = [np.zeros(0, np.int64)]
@@ -212,8 +227,10 @@ def _possible(percent: int):
                 similar = 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
                 found.append(np.unique(a[similar] * len(doc) + b[similar]))
             a, b = np.divmod(np.unique(np.concatenate(found)), len(doc))
-            near = _near(n, bins, a, b, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(doc[a[near]]), pa.array(doc[b[near]])], ["a", "b"])
+            links.append(np.stack([a, b])[:, _near(n, bins, a, b, percent)])
+            root = _roots(len(doc), *np.concatenate(links, axis=1))
+            linked = np.flatnonzero(root != np.arange(len(doc)))
+            yield pa.RecordBatch.from_arrays([pa.array(doc[root[linked]]), pa.array(doc[linked])], ["a", "b"])
     return compare
 
 
