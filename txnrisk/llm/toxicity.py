@@ -79,6 +79,13 @@ def _collect(texts: DataFrame, rows: int, among: DataFrame | None = None) -> lis
     return [np.frombuffer(r, np.int32) for r in some.mapInArrow(run, "codes binary").toArrow()["codes"].to_pylist()]
 
 
+def _parts(rows: list[np.ndarray], size: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashed words of some rows at a time, and the row of each."""
+    for at in range(0, len(rows), size):
+        some = rows[at:at + size]
+        yield np.concatenate(some), np.repeat(np.arange(at, at + len(some)), [len(r) for r in some])
+
+
 def fit(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, steps: int = 300, rate: float = 0.1,
         decay: float = 1e-4) -> Model:
     """Minimise the non-negative risk of a linear model over sets of hashed words.
@@ -90,7 +97,7 @@ def fit(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, steps: i
     empty = Model(np.zeros(1 << FEATURE_BITS), float(np.log(prior / (1 - prior))))
     if not toxic or not other:
         return empty
-    share = [np.bincount(np.concatenate(rows), minlength=1 << FEATURE_BITS) for rows in (toxic, other)]
+    share = [sum(np.bincount(code, minlength=1 << FEATURE_BITS) for code, _ in _parts(rows)) for rows in (toxic, other)]
     chosen = np.flatnonzero((share[0] >= 5) & (share[0] / len(toxic) > 0.5 / prior * (share[1] + 1) / len(other)))
     if not len(chosen):
         return empty
@@ -98,8 +105,8 @@ def fit(toxic: list[np.ndarray], other: list[np.ndarray], prior: float, steps: i
     place[chosen] = np.arange(len(chosen))
     sides = []
     for rows in (toxic, other):
-        code, row = place[np.concatenate(rows)], np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        sides.append((code[code >= 0], row[code >= 0], len(rows)))
+        kept = [(place[code[hit]], row[hit]) for code, row in _parts(rows) for hit in [place[code] >= 0]]
+        sides.append((*(np.concatenate(x) for x in zip(*kept)), len(rows)))
     weights, bias = np.zeros(len(chosen)), empty.bias
     mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     for step in range(1, steps + 1):
