@@ -58,6 +58,12 @@ def test_dedup_keeps_latest_resend_and_is_idempotent(spark):
     assert sorted(map(tuple, clean.dedup_transactions(once).collect())) == sorted(map(tuple, once.collect()))
 
 
+def test_blanks_in_an_id_do_not_decide_between_rows_that_tie(spark):
+    t = ts("2026-03-01T10:00:00")
+    rows = [(" T1", t, "B", "M", 5.0, "USD", "retail", "US", "online", False), ("T1", t, "A", "M", 5.0, "USD", "retail", "US", "online", False)]
+    assert [(r["txn_id"], r["card_id"]) for r in clean.clean_transactions(_raw(spark, rows)).collect()] == [("T1", "A")]
+
+
 def test_null_handling_and_flattening(spark):
     df = spark.createDataFrame(
         [("C1", "K1", 30, None, 10, 100.0, "US", None, 1000, None),

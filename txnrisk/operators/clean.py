@@ -118,7 +118,8 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     session and report joins that follow move no fact rows.
     """
     rules = transaction_text_rules()
-    keyed = raw.select(*TXN_COLUMNS).withColumn("_tid", F.trim("txn_id"))
+    # Without the id as it was sent, which must not decide between rows that tie.
+    keyed = raw.select(F.trim("txn_id").alias("_tid"), *TXN_COLUMNS[1:])
     deduped = _first_per_key(
         keyed, ["_tid"], [(F.unix_micros("timestamp"), True), (F.col("amount"), True)])
     return deduped.select(
