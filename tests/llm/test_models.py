@@ -45,15 +45,15 @@ def test_forward_backward_equals_all_paths():
 
 @pytest.mark.parametrize("operator", ["toxicity", "language"])
 def test_odd_rows(documents, spark, operator):
-    docs = documents([None, "", "123 ...", "word", "w " * 9000])
+    docs = documents([None, "", "123 ...", "word", "w " * 9000, "— € 🙂"])
     if operator == "toxicity":
         model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
         rows = toxicity.score(docs, model).collect()
         assert all(0 <= r.score <= 1 and r.predicted == 0 for r in rows)
     else:
         rows = language_id.identify(docs, language_id.train(docs)).orderBy("doc_id").collect()
-        assert [r.lang_pred for r in rows] == ["und"] * 3 + ["en"] * 2
-    assert len(rows) == 5
+        assert [r.lang_pred for r in rows] == ["und"] * 3 + ["en"] * 2 + ["und"]
+    assert len(rows) == 6
 
 
 def test_toxic_texts_go(documents, spark):

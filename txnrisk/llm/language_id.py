@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
@@ -194,14 +195,16 @@ def identify(docs: DataFrame, tagger: Tagger) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (p for b in batches for p in pieces(b)):
             words = Words(batch.column("text"), lower=True, gaps=NO_LETTER)
+            # All characters beyond ASCII are taken as parts of words, but a text of dashes or symbols has no language.
+            lettered = pa.compute.match_substring_regex(batch.column("text").fill_null(""), r"\p{L}").to_numpy(False)
             count = words.counts()
             best, share, switches = np.full(len(count), len(known) - 1), np.zeros(len(count)), np.zeros(len(count), np.int64)
             if len(words.start) and tagger.languages:
                 state = tagger.word_probabilities(words)
                 total = np.concatenate([np.zeros((1, state.shape[1])), np.cumsum(state, axis=0)])
                 expected = (total[words.first[1:]] - total[words.first[:-1]]) / np.maximum(count, 1)[:, None]
-                best = np.where(count > 0, expected.argmax(axis=1), best)
-                share = np.clip(expected.max(axis=1), 0, 1)
+                best = np.where(lettered, expected.argmax(axis=1), best)
+                share = np.where(lettered, np.clip(expected.max(axis=1), 0, 1), 0.0)
                 top = state.argmax(axis=1)
                 text = np.repeat(np.arange(len(count)), count)
                 switches = np.bincount(text[1:][(top[1:] != top[:-1]) & (text[1:] == text[:-1])], minlength=len(count))
