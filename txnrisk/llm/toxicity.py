@@ -76,7 +76,7 @@ def _collect(texts: DataFrame, rows: int, among: DataFrame | None = None) -> lis
             parts = np.split(code.astype(np.int32), np.cumsum(n)[:-1])
             yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in parts], pa.binary())], ["codes"])
     some = hashed_sample(texts, rows, among).select("text")
-    return [np.frombuffer(r, np.int32) for r in some.mapInArrow(run, "codes binary").toArrow()["codes"].to_pylist()]
+    return [np.frombuffer(r.as_buffer(), np.int32) for r in some.mapInArrow(run, "codes binary").toArrow()["codes"]]
 
 
 def _parts(rows: list[np.ndarray], size: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray]]:
