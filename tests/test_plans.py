@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import clean, enrich, history
-from txnrisk.plans import core, features
+from txnrisk.plans import core, features, reports, scoring
 
 
 def _plan(df) -> str:
@@ -104,3 +104,11 @@ def test_rows_of_a_hot_id_are_split_in_validation(spark, small_skew_limits):
     rows = tagged.collect()
     assert sum("duplicate_txn_id" in r["failed_checks"] for r in rows) == 140_000
     assert "skew=true" in _plan(tagged)
+
+
+@pytest.mark.parametrize("job", [reports.customer_baselines, reports.merchant_scorecard, reports.vpn_fraud_association,
+                                 reports.device_channel_risk, scoring.legacy_alert_precision])
+def test_reports_without_profile_columns_join_no_profiles(spark, data_dir, job):
+    root = os.path.join(data_dir, "sf0.001")
+    read = [path for path in job(spark, root).inputFiles() if "profiles" in path]
+    assert not read

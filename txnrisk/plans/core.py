@@ -33,6 +33,16 @@ def labelled(spark: SparkSession, root: str) -> DataFrame:
                               clean.standardize_reports(lake.fraud_reports))
 
 
+def labelled_with_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled transactions with their device context, joined while both are partitioned by txn_id."""
+    return enrich.join_devices(labelled(spark, root), Lake(spark, root).device_fingerprints)
+
+
+def labelled_with_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled transactions with merchant master data."""
+    return enrich.join_merchants(labelled(spark, root), Lake(spark, root).merchant_directory)
+
+
 def enriched_table(spark: SparkSession, root: str, path: str | None = None,
                    published: bool = False) -> DataFrame:
     """The fact table written once and read back.

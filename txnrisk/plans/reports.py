@@ -28,12 +28,12 @@ def device_channel_risk(spark: SparkSession, root: str) -> DataFrame:
     """Fraud rate and lift by device type, OS and browser (rows with sessions) and by channel, to
     decide where to step up authentication.
     """
-    return analytics.device_channel_risk(core.enriched(spark, root))
+    return analytics.device_channel_risk(core.labelled_with_devices(spark, root))
 
 
 def vpn_fraud_association(spark: SparkSession, root: str) -> DataFrame:
     """VPN use against confirmed fraud: two-by-two counts, rates, relative risk and phi."""
-    return analytics.vpn_fraud_association(core.enriched(spark, root))
+    return analytics.vpn_fraud_association(core.labelled_with_devices(spark, root))
 
 
 def geo_corridors(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +52,7 @@ def merchant_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per directory merchant: volume, distinct cards, fraud count, rate and losses, and observed
     against listed average ticket.
     """
-    return analytics.merchant_scorecard(core.enriched(spark, root),
+    return analytics.merchant_scorecard(core.labelled_with_merchants(spark, root),
                                         Lake(spark, root).merchant_directory)
 
 
@@ -71,7 +71,7 @@ def merchant_watchlist(spark: SparkSession, root: str) -> DataFrame:
 def customer_baselines(spark: SparkSession, root: str) -> DataFrame:
     """Behavioural profile per card from history before the cutoff (fraud known by then excluded).
     """
-    return analytics.customer_baselines(core.enriched(spark, root))
+    return analytics.customer_baselines(core.labelled(spark, root))
 
 
 def report_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:

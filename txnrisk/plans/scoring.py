@@ -77,7 +77,7 @@ def score_transactions(spark: SparkSession, root: str, out: str | None = None) -
 def legacy_alert_precision(spark: SparkSession, root: str) -> DataFrame:
     """The current engine's flag rate, precision and recall, overall and per rule family."""
     lake = Lake(spark, root)
-    return evaluate.legacy_alert_precision(core.enriched(spark, root), lake.legacy_alerts)
+    return evaluate.legacy_alert_precision(core.labelled(spark, root), lake.legacy_alerts)
 
 
 def false_positive_drivers(spark: SparkSession, root: str) -> DataFrame:
