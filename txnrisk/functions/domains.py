@@ -1,12 +1,11 @@
 """Value domains of the feeds."""
 
-# Merchant categories, in the feed's order; the last five are high-risk.
+# Merchant categories, in the feed's order.
 CATEGORIES = (
     "retail", "grocery", "restaurant", "gas_station", "online_marketplace",
     "electronics", "travel", "entertainment", "healthcare", "subscription_service",
     "luxury_goods", "gambling", "digital_goods", "money_transfer", "jewelry",
 )
-HIGH_RISK_CATEGORIES = CATEGORIES[-5:]
 
 # Country codes used by the feeds (UK is not ISO 3166).
 COUNTRIES = ("US", "CA", "UK", "DE", "FR", "BR", "MX", "IN", "CN", "NG", "RU", "JP", "AU")
@@ -15,10 +14,6 @@ COUNTRIES = ("US", "CA", "UK", "DE", "FR", "BR", "MX", "IN", "CN", "NG", "RU", "
 CHANNELS = ("online", "in_store", "atm", "contactless")
 CURRENCIES = ("USD", "CAD", "GBP", "EUR")
 
-# Fraud report vocabularies.
-FRAUD_TYPES = ("card_not_present", "counterfeit", "account_takeover", "identity_theft")
+# Final resolutions of fraud reports.
 RESOLUTIONS = ("confirmed_fraud", "false_alarm")
 CONFIRMED = "confirmed_fraud"
-
-# Legacy rule families.
-RULE_FAMILIES = ("amount_limit", "blacklisted_country", "velocity", "address_mismatch")
