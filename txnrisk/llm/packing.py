@@ -30,6 +30,8 @@ from .words import pieces
 SIZES = (1024, 512, 256, 128)
 STEP_SEQUENCES = 8
 BATCH_BYTES = 4 << 20
+#: Text encoded at once; encoding takes some 40 bytes of memory for each byte of text, packing only a few.
+ENCODED_BYTES = 1 << 20
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,"
           " context_size int, step_group long")
 
@@ -98,7 +100,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sizes: tuple[int, ...]
         sequence = group_base = (task.partitionId() if task else 0) << 36
         encode = encoder(tokenizer_file)
         for batch in (p for b in batches for p in pieces(b, limit=BATCH_BYTES)):
-            ids, n = encode.documents(batch.column("text"))
+            coded = [encode.documents(p.column("text")) for p in pieces(batch, limit=ENCODED_BYTES)]
+            ids, n = (np.concatenate(x) for x in zip(*coded))
             first, doc_id = np.cumsum(n) - n, batch.column("doc_id").to_pylist()
             windows = pack(n, sizes)
             groups, rows = step_groups(windows, per_step), []
