@@ -10,11 +10,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import patterns, retirement, velocity_search
-from txnrisk.plans import core, features, investigate
+from txnrisk.operators import cloning, compromise, drift, patterns, retirement, velocity_search
+from txnrisk.plans import core, features, investigate, reports
 from txnrisk.sources.tables import load
 
-from .builders import facts
+from .builders import facts, ts
 from .compare import assert_same
 
 
@@ -22,6 +22,9 @@ from .compare import assert_same
 @pytest.mark.parametrize("job, sql", [
     (investigate.compromised_merchants, investigate.COMPROMISED_MERCHANTS_SQL),
     (investigate.velocity_rule_search, investigate.VELOCITY_RULE_SEARCH_SQL),
+    (investigate.cards_to_reissue, investigate.CARDS_TO_REISSUE_SQL),
+    (investigate.cloned_cards, investigate.CLONED_CARDS_SQL),
+    (reports.feature_drift, reports.FEATURE_DRIFT_SQL),
 ])
 def test_equals_sql(spark, data_dir, sample, job, sql):
     root = os.path.join(data_dir, sample)
@@ -108,3 +111,38 @@ def test_a_frame_crosses_midnight_and_counts_its_own_second(spark):
     assert sorted(tuple(map(int, r)) for r in got) == [(0, 2, 2, 1), (1, 2, 2, 1), (2, 3, 2, 3), (3, 4, 2, 6), (4, 5, 2, 10), (5, 4, 2, 14)]
     with pytest.raises(ValueError):
         velocity_search.trailing_measures(rows, [90_000])
+
+
+def test_uses_abroad_within_two_hours(spark):
+    """Made-up uses: one second, across midnight, exactly two hours, and with uses at home between."""
+    uses = [("a", "2026-03-01T10:00:00", "US"), ("a", "2026-03-01T10:00:00", "CA"), ("a", "2026-03-01T12:00:00", "US"),
+            ("b", "2026-03-01T23:30:00", "US"), ("b", "2026-03-02T00:10:00", "US"), ("b", "2026-03-02T01:29:59", "FR"),
+            ("c", "2026-03-01T10:00:00", "US"), ("c", "2026-03-01T12:00:00", "FR"), ("d", None, "US"), ("d", "2026-03-01T10:00:00", None)]
+    rows = facts(spark, [{"txn_id": str(i), "card_id": c, "timestamp": t, "country": x, "channel": "atm", "amount": 1}
+                         for i, (c, t, x) in enumerate(uses)])
+    got = {r.card_id: (r.n_conflicting, r.countries, int(r.total_amount)) for r in cloning.cloned_cards(rows).collect()}
+    assert got == {"a": (2, ["CA", "US"], 2), "b": (3, ["FR", "US"], 3)}
+    wider = {r.card_id: r.n_conflicting for r in cloning.cloned_cards(rows, hours=30).collect()}
+    assert wider == {"a": 3, "b": 3, "c": 2}
+    assert cloning.cloned_cards(rows.withColumn("channel", F.lit("online"))).count() == 0
+
+
+def test_cards_used_at_a_suspect_while_it_exposed_others(spark):
+    """Made-up visits around a suspect's exposures; card x has fraud with stolen data itself."""
+    visits = [("a", "M1", "2026-03-01T00:00:00"), ("a", "M1", "2026-03-05T00:00:00"), ("a", "M2", "2026-03-02T00:00:00"),
+              ("b", "M1", "2026-03-05T00:00:01"), ("x", "M1", "2026-03-02T00:00:00"), ("x", "M3", "2026-03-09T00:00:00")]
+    rows = facts(spark, [{"txn_id": str(i), "card_id": c, "merchant_id": m, "timestamp": t, "is_fraud": m == "M3"}
+                         for i, (c, m, t) in enumerate(visits)])
+    reports = spark.createDataFrame([("5", "confirmed_fraud", "counterfeit")], "txn_id string, resolution string, fraud_type string")
+    suspects = spark.createDataFrame([("M1", 3.0, ts("2026-03-01T00:00:00"), ts("2026-03-05T00:00:00")),
+                                      ("M2", 4.0, ts("2026-03-02T00:00:00"), ts("2026-03-02T00:00:00"))],
+                                     "merchant_id string, lift double, first_exposure timestamp, last_exposure timestamp")
+    got = compromise.cards_to_reissue(rows, reports, suspects).select("card_id", "n_suspects", "n_visits", "max_lift").collect()
+    assert [tuple(r) for r in got] == [("a", 2, 3, 4.0)]
+
+
+@pytest.mark.parametrize("values", [[1], [5, 5, 5], list(range(25)), [1] * 80 + list(range(20)), [0.5, 2, 2, 3]])
+def test_edges_are_the_smallest_values_that_reach_each_tenth(spark, values):
+    rows = spark.createDataFrame([("f", float(v)) for v in values], "feature string, x double").repartition(3)
+    want = {min(v for v in values if 10 * sum(w <= v for w in values) >= i * len(values)) for i in range(1, 10)}
+    assert drift.quantile_edges(rows).first().edges == sorted(want)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analytics, clean, evaluate
+from ..operators import analytics, clean, drift, evaluate
 from ..sources.tables import Lake
 from . import cleaning, core, expected_sql, features
 
@@ -100,6 +100,12 @@ def rank_risk_indicators(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.rank_risk_indicators(features.feature_rows(spark, root))
 
 
+def feature_drift(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """When to retrain the fraud model: how far each feature has moved, week by week, from the rows it was trained on."""
+    return drift.feature_drift(features.feature_rows(spark, root), **settings)
+
+
+
 # Expected-result SQL (DuckDB) for the reports above, used by the tests.
 _RATE = "CAST(n_fraud AS DOUBLE) / nullif(n_txns, 0)"
 
@@ -309,3 +315,27 @@ iv AS (SELECT feature, CAST(count(*) AS INTEGER) AS n_bins, sum((p - q) * ln(p /
        FROM p GROUP BY feature)
 SELECT feature, n_bins, iv, CAST(row_number() OVER (ORDER BY iv DESC NULLS LAST, feature) AS INTEGER) AS rank
 FROM iv"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH ft AS (SELECT f.*, NULL AS fraud_type FROM ({features.FEATURE_TABLE_SQL}) f WHERE "timestamp" IS NOT NULL),
+long AS ({_unpivot(_ANOMALY + _IV_EXTRA).replace("fraud_type FROM", 'fraud_type, "timestamp" AS seen FROM')}),
+w AS (SELECT feature, x, is_bool, CASE WHEN seen >= TIMESTAMPTZ '2026-05-25 00:00:00+00'
+                                       THEN CAST(date_trunc('week', timezone('UTC', seen)) AS DATE) END AS week_start FROM long),
+-- Edge i is the value at rank ceil(i * n / 10) of the baseline.
+r AS (SELECT feature, x, row_number() OVER (PARTITION BY feature ORDER BY x) AS k, count(*) OVER (PARTITION BY feature) AS n
+      FROM w WHERE week_start IS NULL AND x IS NOT NULL AND NOT is_bool),
+edges AS (SELECT feature, list(DISTINCT x) AS edges FROM r, range(1, 10) i(i) WHERE k = (i * n + 9) // 10 GROUP BY feature),
+b AS (SELECT w.feature, week_start, CASE WHEN x IS NULL THEN -1 WHEN is_bool THEN CAST(x AS BIGINT)
+                                         ELSE len(list_filter(coalesce(edges, []), lambda e: e < x)) END AS bin
+      FROM w LEFT JOIN edges ON edges.feature = w.feature),
+c AS (SELECT feature, week_start, bin, count(*) AS n FROM b GROUP BY ALL),
+pairs AS (SELECT DISTINCT k.feature, k.week_start, c.bin
+          FROM (SELECT DISTINCT feature, week_start FROM c WHERE week_start IS NOT NULL) k
+          JOIN c ON c.feature = k.feature AND (c.week_start IS NULL OR c.week_start = k.week_start)),
+s AS (SELECT g.*, coalesce(now.n, 0) AS n, coalesce(now.n, 0) + 0.5 AS p, coalesce(base.n, 0) + 0.5 AS q
+      FROM pairs g LEFT JOIN c now ON now.feature = g.feature AND now.week_start = g.week_start AND now.bin = g.bin
+      LEFT JOIN c base ON base.feature = g.feature AND base.week_start IS NULL AND base.bin = g.bin),
+t AS (SELECT *, p / sum(p) OVER y AS ps, q / sum(q) OVER y AS qs FROM s WINDOW y AS (PARTITION BY feature, week_start))
+SELECT feature, week_start, CAST(sum(n) AS BIGINT) AS n_rows, sum((ps - qs) * ln(ps / qs)) AS psi,
+       sum((ps - qs) * ln(ps / qs)) > 0.2 AS drifted
+FROM t GROUP BY feature, week_start"""
