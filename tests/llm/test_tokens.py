@@ -92,6 +92,29 @@ def test_boundary_tokens_follow_the_rule(spark):
         assert [(r.section, r.n_tokens, r.n_shared) for r in got] == expected
 
 
+@pytest.mark.parametrize("rule", ["first", "most"])
+def test_each_token_is_compared_with_every_section(spark, rule):
+    """Made-up texts with sections of any width, some empty and some with gaps between, against a plain loop."""
+    made, rows, want = random.Random(4), [(0, "hello", [(0, 1), (1, 4), (4, 5)])], {}
+    for i in range(1, 80):
+        text = "".join(made.choices(["hello ", "international", "\n\n\n\n\n", "    ", " words", "x."], k=made.randint(0, 9)))
+        cuts = sorted(made.choices(range(len(text) + 1), k=2 * made.randint(0, 12)))
+        rows.append((i, text, list(zip(cuts[::2], cuts[1::2])) if i % 2 else list(zip(cuts, cuts[1:]))))
+    tokenizer = Tokenizer.from_file(default_file())
+    for i, text, sections in rows:
+        want.update({(i, k): 0 for k in range(len(sections))})
+        at = 0
+        for token in tokenizer.encode(text, add_special_tokens=False).tokens:  # one character for each byte
+            upto = at + (len(token) if rule == "most" else 1)
+            held = [min(b, upto) - max(a, at) for a, b in sections]
+            best = held.index(max(held)) if held and max(held) > 0 else None
+            want[i, best] = want.get((i, best), 0) + 1
+            at += len(token)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, sections array<struct<begin: long, stop: long>>")
+    got = {(r.doc_id, r.section): r.n_tokens for r in attribute_tokens(docs, default_file(), rule).collect()}
+    assert got == want
+
+
 def test_records_round_trip(spark, documents, plain, tmp_path):
     rows = [(3 * i - 40, t) for i, t in enumerate(texts(60))]
     path = str(tmp_path / "records")

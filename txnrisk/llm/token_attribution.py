@@ -41,6 +41,23 @@ def line_sections(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, text string, sections {SECTIONS}")
 
 
+def _fullest(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, one: np.ndarray,
+             two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For tokens from ``x`` to ``y``, the section from ``one`` to ``two`` that holds most of each, and where it begins there."""
+    over = np.flatnonzero(one < two)
+    if not len(over):
+        return one, x
+    low = np.maximum(one[over], 0)
+    n = two[over] - low + 1
+    token, at = np.repeat(over, n), np.cumsum(n) - n
+    section = np.arange(n.sum()) + np.repeat(low - at, n)
+    held = np.minimum(b[section], y[token] + 1) - np.maximum(a[section], x[token])
+    best = section[np.lexsort((section, -held, token))[at]]
+    one, x = one.copy(), x.copy()
+    one[over], x[over] = best, np.maximum(x[over], a[best])
+    return one, x
+
+
 def attribute_tokens(docs: DataFrame, tokenizer_file: str, rule: str = "first") -> DataFrame:
     """Tokens of each section: doc_id, section (from 0), begin, stop, n_tokens, n_shared.
 
@@ -79,9 +96,7 @@ def attribute_tokens(docs: DataFrame, tokenizer_file: str, rule: str = "first")
             two = np.searchsorted(a, y, "right") - 1
             if len(a):
                 if rule == "most":
-                    held = np.minimum(b[one], y + 1) - x
-                    one = np.where((one < two) & (2 * held < y + 1 - x), two, one)
-                    x = np.where(one == two, y, x)
+                    one, x = _fullest(a, b, x, y, one, two)
                 inside = (one >= 0) & (x < b[one])
             else:
                 inside = np.zeros(len(x), bool)
