@@ -70,12 +70,12 @@ def exact_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def source_path() -> "F.Column":
+def source_path(uri: str = "_metadata.file_path") -> "F.Column":
     """The row's source file path, decoded to match file listings.
 
-    ``_metadata.file_path`` is a URI string (a blank in a partition value shows
-    as %20); a literal '+' is protected before decoding.
+    ``uri`` names the column with the file's URI (a blank in a partition value
+    shows as %20); a literal '+' is protected before decoding.
     """
     from pyspark.sql import functions as F
 
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))

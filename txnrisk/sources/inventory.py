@@ -39,8 +39,9 @@ def zone_inventory(spark: SparkSession, root: str,
     pattern = f"{root.rstrip('/')}/*/*"
     pq = (spark.read.schema("row_marker int").option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.parquet").parquet(pattern)
-          .groupBy(source_path().alias("path")).agg(F.count(F.lit(1)).alias("n_rows")))
-    counts = pq
+          .groupBy(F.col("_metadata.file_path").alias("uri")).agg(F.count(F.lit(1)).alias("n_rows")))
+    # Paths are decoded once for each file, not for each of its rows.
+    counts = pq.select(source_path("uri").alias("path"), "n_rows")
     raw = sized.filter(~F.col("path").endswith(".parquet"))
     folders = [r[0] for r in raw.select(F.concat_ws("/", "zone", "dataset")).distinct().collect()]
     for is_json in (True, False):
@@ -48,12 +49,12 @@ def zone_inventory(spark: SparkSession, root: str,
         if not paths:
             continue
         text = (spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=is_json)
-                .select(source_path().alias("path"), "value").filter(~F.col("path").endswith(".parquet")))
+                .select(F.col("_metadata.file_path").alias("uri"), "value").filter(~F.col("uri").endswith(".parquet")))
         if is_json:
-            found = text.select("path", F.size(F.from_json("value", "array<string>")).cast("long").alias("n_rows"))
+            found = text.select("uri", F.size(F.from_json("value", "array<string>")).cast("long").alias("n_rows"))
         else:
-            found = text.groupBy("path").agg(F.greatest(F.count_if(F.col("value") != "") - 1, F.lit(0)).alias("n_rows"))
-        counts = counts.unionByName(found)
+            found = text.groupBy("uri").agg(F.greatest(F.count_if(F.col("value") != "") - 1, F.lit(0)).alias("n_rows"))
+        counts = counts.unionByName(found.select(source_path("uri").alias("path"), "n_rows"))
     return (sized.join(counts, "path", "left")
             .groupBy("zone", "dataset", "partition")
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("length").alias("n_bytes"),
