@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from txnrisk.operators import history
 
 from .builders import facts
@@ -131,7 +133,28 @@ def test_device_trust_ignores_fraud_confirmed_later(spark):
 
 
 def test_each_row_is_shuffled_twice_at_most(spark):
-    """Once for its own day and once for the next one."""
+    """Once for its own span and once for the next one."""
     plan = history.card_history(facts(spark, []).repartition(1))._jdf.queryExecution().analyzed().toString()
     copies = next(line for line in plan.splitlines() if "explode(array(" in line)
     assert copies.count("AS pb") == 2 or copies.count("struct(pb") == 2
+
+
+def test_only_rows_near_the_end_of_a_span_are_shuffled_twice(spark):
+    end = 100 * history.SPAN
+    rows = [(f"T{i}", "C", end - back, 1, "M", "retail", 0, 99) for i, back in enumerate((1, 599, 600, 86400, 300000))]
+    base = spark.createDataFrame(rows, "txn_id string, card_id string, ts long, amount int, merchant_id string, "
+                                       "merchant_category string, block int, span long")
+    copies = history._by_span(base, 600, []).where(F.col("kind") == history.CONTEXT)
+    assert sorted(end - r["at"] for r in copies.collect()) == [1, 599]
+
+
+def test_bursts_cross_spans_and_leave_calm_cards_out(spark):
+    start = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=2930 * history.SPAN - 150)
+    rows = [{"txn_id": f"B{i}", "card_id": "BUSY", "timestamp": (start + dt.timedelta(minutes=i)).isoformat(), "amount": 1}
+            for i in range(7)]
+    rows += [{"txn_id": f"C{i}", "card_id": "CALM", "timestamp": (start + dt.timedelta(minutes=i)).isoformat(), "amount": 1}
+             for i in range(5)]
+    hist = history.with_history(facts(spark, rows))
+    assert {r["card_id"]: r["card_peak"] for r in history.burst_starts(hist, 600).collect()} == {"BUSY": 7, "CALM": 5}
+    burst, = history.velocity_attacks(hist).collect()
+    assert (burst["card_id"], burst["n_txns"], burst["duration_s"]) == ("BUSY", 7, 360)
