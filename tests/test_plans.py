@@ -112,3 +112,19 @@ def test_reports_without_profile_columns_join_no_profiles(spark, data_dir, job):
     root = os.path.join(data_dir, "sf0.001")
     read = [path for path in job(spark, root).inputFiles() if "profiles" in path]
     assert not read
+
+
+@pytest.mark.parametrize("job", [features.amount_deviation])
+def test_jobs_on_card_behaviour_need_only_transactions_and_profiles(spark, tmp_path, job):
+    spark.createDataFrame(
+        [("T1", "2026-03-01 10:00:00", "C1", "M1", 10.0, "USD", "retail", "US", "online", False)],
+        "txn_id string, timestamp string, card_id string, merchant_id string, amount double, currency string, "
+        "merchant_category string, country string, channel string, is_international boolean"
+    ).withColumn("timestamp", F.col("timestamp").cast("timestamp")).write.parquet(str(tmp_path / "card_transactions.parquet"))
+    spark.createDataFrame(
+        [("P1", "C1", 30, "low", 5, 100.0, "US", ["travel"], 1000, False)],
+        "customer_id string, card_id string, age int, income_bracket string, account_age_months int, avg_monthly_spend double, "
+        "home_country string, typical_categories array<string>, credit_limit int, domestic_only boolean"
+    ).write.parquet(str(tmp_path / "customer_profiles.parquet"))
+    row, = job(spark, str(tmp_path)).collect()
+    assert row.asDict().get("unusual_category", True) and row.asDict().get("amount_to_monthly_spend", 0.1) == 0.1
