@@ -114,7 +114,7 @@ def test_reports_without_profile_columns_join_no_profiles(spark, data_dir, job):
     assert not read
 
 
-@pytest.mark.parametrize("job", [features.amount_deviation])
+@pytest.mark.parametrize("job", [features.amount_deviation, features.unusual_category])
 def test_jobs_on_card_behaviour_need_only_transactions_and_profiles(spark, tmp_path, job):
     spark.createDataFrame(
         [("T1", "2026-03-01 10:00:00", "C1", "M1", 10.0, "USD", "retail", "US", "online", False)],
