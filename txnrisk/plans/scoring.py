@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..operators import evaluate, history, scoring
+from ..operators import enrich, evaluate, history, scoring
 from ..sources.tables import Lake
 from . import core, expected_sql
 
@@ -34,6 +34,22 @@ def scored_rows(spark: SparkSession, root: str) -> DataFrame:
     return scoring.with_legacy(scoring.with_scores(flagged), Lake(spark, root).legacy_alerts)
 
 
+def judged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled transactions with triggered rules, score, action and legacy flags.
+
+    For evaluations, which need no sessions or merchants. The columns they read
+    travel with the card history, so the rows are not joined to it again.
+    """
+    lake = Lake(spark, root)
+    carry = ("timestamp", "channel", "is_fraud", "confirmed_at", "avg_monthly_spend", "domestic_only", "is_international_calc")
+    rows = enrich.join_customers(core.labelled(spark, root), lake.customer_profiles).withColumn(
+        "is_international_calc", history.international_calc())
+    rows = core.materialize(spark, rows.select("txn_id", "card_id", "amount", "merchant_id", "merchant_category", *carry),
+                            "judged-transactions")
+    hist = history.history_features(rows, windows=RULE_WINDOWS, carry=carry)
+    return scoring.with_legacy(scoring.with_scores(scoring.rule_flags(hist)), lake.legacy_alerts)
+
+
 def rule_high_amount(spark: SparkSession, root: str) -> DataFrame:
     """Real-time rule: amount above three times the monthly spend."""
     e = core.enriched(spark, root)
@@ -101,7 +117,9 @@ def detection_gap(spark: SparkSession, root: str) -> DataFrame:
     """Fraud caught in real time by the new rules or the legacy engine against found only by
     report, with the reporting lag.
     """
-    rows = core.materialize(spark, scored_rows(spark, root), "scored_rows")
+    fraud = judged_rows(spark, root).where("is_fraud").select(
+        "is_fraud", "timestamp", "confirmed_at", "triggered_rules", "legacy_flagged")
+    rows = core.materialize(spark, fraud, "judged-fraud")
     return evaluate.detection_gap(rows)
 
 
