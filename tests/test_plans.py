@@ -130,7 +130,7 @@ def test_jobs_on_card_behaviour_need_only_transactions_and_profiles(spark, tmp_p
     assert row.asDict().get("unusual_category", True) and row.asDict().get("amount_to_monthly_spend", 0.1) == 0.1
 
 
-@pytest.mark.parametrize("job", [scoring.detection_gap])
+@pytest.mark.parametrize("job", [scoring.stratified_metrics, scoring.detection_gap])
 def test_evaluations_read_neither_sessions_nor_merchants(spark, data_dir, tmp_path, job):
     for feed in ("card_transactions", "customer_profiles", "fraud_reports", "legacy_alerts"):
         os.symlink(os.path.join(data_dir, "sf0.001", f"{feed}.parquet"), tmp_path / f"{feed}.parquet")
