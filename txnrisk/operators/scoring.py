@@ -29,9 +29,10 @@ def with_scores(flagged: DataFrame) -> DataFrame:
         {c: out[c] for c in ("risk_score", "recommended_action")})
 
 
-def score_transactions(flagged: DataFrame) -> DataFrame:
-    """Alert record per row: risk score, sorted triggered rules, recommended action."""
-    return with_scores(flagged).select("txn_id", "card_id", "risk_score", "triggered_rules", "recommended_action")
+def score_transactions(flagged: DataFrame, *carry: str) -> DataFrame:
+    """Alert record per row: risk score, sorted triggered rules, recommended action; then the columns in ``carry``."""
+    return with_scores(flagged).select(
+        "txn_id", "card_id", "risk_score", "triggered_rules", "recommended_action", *carry)
 
 
 def legacy_rule_flags(features: DataFrame, max_amount: float, blacklist: Iterable[str],

@@ -76,10 +76,10 @@ def legacy_rule_flags(spark: SparkSession, root: str) -> DataFrame:
     return scoring.legacy_rule_flags(rows, LEGACY_MAX_AMOUNT, LEGACY_BLACKLIST)
 
 
-def score_table(spark: SparkSession, root: str) -> DataFrame:
-    """The batch score table, before it is written."""
+def score_table(spark: SparkSession, root: str, *carry: str) -> DataFrame:
+    """The batch score table, before it is written, with the fact table's columns named in ``carry``."""
     e = core.enriched_table(spark, root)
-    return scoring.score_transactions(scoring.rule_flags(rule_inputs(e)))
+    return scoring.score_transactions(scoring.rule_flags(rule_inputs(e)), *carry)
 
 
 def score_transactions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
