@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import history
@@ -12,6 +13,12 @@ from txnrisk.operators import history
 from .builders import facts
 
 
+@pytest.fixture(autouse=True, params=[0, history.BUSY_ROWS], ids=["cut into spans", "whole cards"])
+def busy_rows(request, monkeypatch):
+    """Each test runs with every card cut into spans, and with none."""
+    monkeypatch.setattr(history, "BUSY_ROWS", request.param)
+
+
 def _counts(spark, times, **kw):
     rows = [{"txn_id": f"T{i:03d}", "timestamp": t, "amount": 10} for i, t in enumerate(times)]
     h = history.with_history(facts(spark, rows), **kw)

@@ -135,3 +135,23 @@ def test_evaluations_read_neither_sessions_nor_merchants(spark, data_dir, tmp_pa
     for feed in ("card_transactions", "customer_profiles", "fraud_reports", "legacy_alerts"):
         os.symlink(os.path.join(data_dir, "sf0.001", f"{feed}.parquet"), tmp_path / f"{feed}.parquet")
     assert job(spark, str(tmp_path)).collect() == job(spark, os.path.join(data_dir, "sf0.001")).collect() != []
+
+
+def test_features_need_no_merchant_data(spark, data_dir, tmp_path):
+    for feed in ("card_transactions", "customer_profiles", "fraud_reports", "device_fingerprints"):
+        os.symlink(os.path.join(data_dir, "sf0.001", f"{feed}.parquet"), tmp_path / f"{feed}.parquet")
+    assert features.feature_table(spark, str(tmp_path)).count() > 0
+
+
+def test_features_of_cards_cut_into_spans_are_those_of_whole_cards(spark, data_dir, monkeypatch):
+    facts = core.behaviour_table(spark, os.path.join(data_dir, "sf0.001"))
+    whole = features.build_feature_table(facts).collect()
+    monkeypatch.setattr(history, "BUSY_ROWS", 0)
+    assert sorted(features.build_feature_table(facts).collect(), key=str) == sorted(whole, key=str) != []
+
+
+def test_features_are_not_joined_back_to_their_rows(spark, data_dir):
+    """Of the joins in the plan, none is on txn_id: each row carries what its features need."""
+    facts = core.behaviour_table(spark, os.path.join(data_dir, "sf0.001"))
+    plan = features.build_feature_table(facts)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Join \w+, \(txn_id#\d+ = txn_id#\d+\)", plan)
