@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import clean, enrich, history
-from txnrisk.plans import core, features, reports, scoring
+from txnrisk.plans import core, features, investigate, reports, scoring
 
 
 def _plan(df) -> str:
@@ -155,3 +155,12 @@ def test_features_are_not_joined_back_to_their_rows(spark, data_dir):
     facts = core.behaviour_table(spark, os.path.join(data_dir, "sf0.001"))
     plan = features.build_feature_table(facts)._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Join \w+, \(txn_id#\d+ = txn_id#\d+\)", plan)
+
+
+@pytest.mark.parametrize("job", [
+    investigate.missed_fraud_patterns,
+])
+def test_jobs_on_features_need_no_merchant_data(spark, data_dir, tmp_path, job):
+    for feed in ("card_transactions", "customer_profiles", "fraud_reports", "device_fingerprints", "legacy_alerts"):
+        os.symlink(os.path.join(data_dir, "sf0.001", f"{feed}.parquet"), tmp_path / f"{feed}.parquet")
+    assert job(spark, str(tmp_path)).columns

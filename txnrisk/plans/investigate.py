@@ -18,7 +18,7 @@ FLAG_TRAITS = ("any_vpn", "prior_device_fraud", "ip_country_mismatch", "is_inter
 
 def missed_fraud_patterns(spark: SparkSession, root: str, min_share: float = 0.1) -> DataFrame:
     """Combinations of transaction, device and behaviour traits common among fraud that no legacy alert names."""
-    rows = features.build_feature_table(core.enriched_table(spark, root), keep=("device_type",))
+    rows = features.build_feature_table(core.behaviour_table(spark, root), keep=("device_type",))
     rows = scoring.with_legacy(rows, Lake(spark, root).legacy_alerts)
     flags = {"unknown_device": ~F.col("all_known"), **{name: F.col(name) for name in FLAG_TRAITS}}
     traits = patterns.trait_array({name: F.col(name) for name in VALUE_TRAITS}, flags)
