@@ -91,7 +91,7 @@ def behavior_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Deviation features ranked by standardised mean difference between fraud and normal rows,
     overall and for account takeover.
     """
-    rows = features.build_feature_table(core.enriched_table(spark, root), keep=("fraud_type",))
+    rows = features.build_feature_table(core.behaviour_table(spark, root), keep=("fraud_type",))
     return evaluate.behavior_anomalies(rows)
 
 
