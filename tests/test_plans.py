@@ -161,6 +161,7 @@ def test_features_are_not_joined_back_to_their_rows(spark, data_dir):
     investigate.missed_fraud_patterns,
     reports.behavior_anomalies,
     reports.rank_risk_indicators,
+    features.fit_fraud_model,
 ])
 def test_jobs_on_features_need_no_merchant_data(spark, data_dir, tmp_path, job):
     for feed in ("card_transactions", "customer_profiles", "fraud_reports", "device_fingerprints", "legacy_alerts"):
